@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what each query returns, used to test the Spark plans."""
+
+from __future__ import annotations
+
+
+def all_queries() -> dict[str, str]:
+    return {}
