@@ -135,15 +135,17 @@ def late_changes_by_day(feed: DataFrame, late_hours: float = 24.0) -> DataFrame:
     )
 
 
-def price_history(feed: DataFrame, partitions: int | None = None) -> DataFrame:
+def price_history(feed: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
     """Each upsert with a price, with the game's previous such price and the difference.
 
     Deletes and unpriced upserts are skipped and do not reset a history. A
-    game's history may span several tasks (see ``previous_in_group``).
+    game's history is split into ``bucket_hours`` segments of ``changed_at``
+    (see ``previous_in_group``), so a game that changes often spans many tasks.
     """
     priced = dedup_feed(feed).where((change_kind() == UPSERT) & F.col("price").isNotNull())
     rows = priced.select("game_id", "seq", "changed_at", "price")
-    with_prev = previous_in_group(rows, "game_id", ["changed_at", "seq"], "price", "previous_price", partitions)
+    bucket = F.floor(F.unix_micros("changed_at") / F.lit(bucket_hours * 3_600_000_000))
+    with_prev = previous_in_group(rows, "game_id", ["changed_at", "seq"], "price", "previous_price", bucket)
     return with_prev.select(
         "game_id",
         "seq",

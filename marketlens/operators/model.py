@@ -38,6 +38,11 @@ NUMERIC_FEATURES = [
 FLAG_FEATURES = ["windows", "mac", "linux"]
 TOKEN_FEATURES = ["genres", "categories"]
 
+# The default model's inputs. Catalogue prices depend only weakly on the
+# catalogue's other columns; add-on and rating counts carry most of what
+# there is, and more inputs let trees fit noise.
+PRICE_FEATURES = ["dlc_count", "recommendations", "positive", "negative"]
+
 # Columns derived from the target; they must never be features.
 TARGET_DERIVED = {"price", "price_category", "is_free"}
 
@@ -59,22 +64,23 @@ def feature_frame(games: DataFrame, labelled_only: bool = True) -> DataFrame:
     return rows.select(*cols)
 
 
-def _assembler_inputs() -> list[str]:
-    return [f"f_{c}" for c in NUMERIC_FEATURES + FLAG_FEATURES] + [f"v_{c}" for c in TOKEN_FEATURES]
-
-
-def build_pipeline(regressor) -> Pipeline:
-    """Token vectorizers, assembler and the given regressor."""
+def build_pipeline(
+    regressor, features: list[str] | None = None, tokens: list[str] | tuple[str, ...] = ()
+) -> Pipeline:
+    """Optional token vectorizers, the feature assembler and the given regressor."""
+    features = PRICE_FEATURES if features is None else features
     vectorizers = [
         CountVectorizer(inputCol=f"t_{c}", outputCol=f"v_{c}", binary=True, minDF=5.0, vocabSize=256)
-        for c in TOKEN_FEATURES
+        for c in tokens
     ]
-    assembler = VectorAssembler(inputCols=_assembler_inputs(), outputCol="features", handleInvalid="keep")
+    inputs = [f"f_{c}" for c in features] + [f"v_{c}" for c in tokens]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[*vectorizers, assembler, regressor])
 
 
-def gbt(seed: int = 7, depth: int = 3, iterations: int = 40, step: float = 0.05, min_rows: int = 20) -> GBTRegressor:
-    """Shallow, slowly learning boosted trees: the signal in catalogue features is weak and noisy."""
+def gbt(seed: int = 7, depth: int = 1, iterations: int = 30, step: float = 0.1, min_rows: int = 30) -> GBTRegressor:
+    """Boosted stumps by default: an additive model of single-threshold steps, which holds up on
+    weak, noisy signal where deeper trees fit outliers."""
     return GBTRegressor(
         labelCol="label",
         featuresCol="features",
@@ -91,22 +97,28 @@ def gbt(seed: int = 7, depth: int = 3, iterations: int = 40, step: float = 0.05,
 class Candidate:
     name: str
     regressor: object
+    features: tuple[str, ...] = tuple(PRICE_FEATURES)
+    tokens: tuple[str, ...] = ()
 
 
 def candidates(seed: int = 7) -> list[Candidate]:
-    """The models compared by selection."""
+    """The models compared by selection: settings and model kinds."""
+    wide = tuple(NUMERIC_FEATURES + FLAG_FEATURES)
     return [
-        Candidate("gbt_depth3_40_trees", gbt(seed, depth=3, iterations=40)),
-        Candidate("gbt_depth2_60_trees", gbt(seed, depth=2, iterations=60)),
+        Candidate("gbt_stumps_counts", gbt(seed)),
+        Candidate("gbt_stumps_all_numeric", gbt(seed, iterations=10), wide),
+        Candidate("gbt_depth2_counts", gbt(seed, depth=2, iterations=10)),
         Candidate(
-            "random_forest_depth5",
+            "random_forest_depth4_with_genres",
             RandomForestRegressor(
-                labelCol="label", featuresCol="features", maxDepth=5, numTrees=40, minInstancesPerNode=20, seed=seed
+                labelCol="label", featuresCol="features", maxDepth=4, numTrees=40, minInstancesPerNode=30, seed=seed
             ),
+            wide,
+            ("genres",),
         ),
         Candidate(
-            "ridge_linear",
-            LinearRegression(labelCol="label", featuresCol="features", regParam=1.0, elasticNetParam=0.0),
+            "ridge_linear_counts",
+            LinearRegression(labelCol="label", featuresCol="features", regParam=10.0, elasticNetParam=0.0),
         ),
     ]
 

@@ -2,60 +2,53 @@
 
 A ``Window.partitionBy(key)`` puts every row of a key into one task, and a
 join shuffled on a hot key does the same. These operators split hot keys
-instead: by range partitioning with boundary fix-ups, or by salting.
+instead: into ordered segments with boundary fix-ups, or by salting. Both
+split deterministically, so a retried task sees the same split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or 200)
-
-
 def previous_in_group(
     df: DataFrame,
     key: str,
     order: Sequence[str],
     value: str,
     out: str,
-    partitions: int | None = None,
+    bucket: Column,
 ) -> DataFrame:
     """Add ``out`` = the ``value`` of the preceding row of the same ``key`` in ``order``.
 
     Equivalent to ``lag(value).over(Window.partitionBy(key).orderBy(*order))``
-    but a key's rows may span several tasks. Rows are range-partitioned on
-    ``(key, *order)``, which splits a large key into consecutive segments;
-    the lag is taken inside each segment, and the first row of a segment
-    takes the last value of the key's previous segment. The fix-up table has
-    one row per segment, at most (keys + partitions) rows, and each key has
-    at most ``partitions`` segments, so no step gathers a whole key. ``order``
-    must identify rows within a key.
+    without gathering a whole key into one task. ``bucket`` is a
+    deterministic, order-preserving function of the ordering columns (for
+    example the day of a timestamp); it splits each key into consecutive
+    segments ``(key, bucket)``. The lag is taken inside each segment, and a
+    segment's first row takes the last value of the key's previous non-empty
+    segment. The fix-up table has one row per segment, so a key's work is
+    bounded by its rows per bucket, not its rows overall. ``order`` must
+    identify rows within a key.
     """
-    n = _partitions(df, partitions)
-    seg = df.repartitionByRange(n, key, *order).withColumn("_segment", F.spark_partition_id())
-    within = Window.partitionBy("_segment", key).orderBy(*order)
+    seg = df.withColumn("_bucket", bucket)
+    within = Window.partitionBy(key, "_bucket").orderBy(*order)
     lagged = seg.withColumn(out, F.lag(value).over(within)).withColumn(
         "_first", F.row_number().over(within) == 1
     )
     ordering = F.struct(*[F.col(c) for c in order])
-    ends = lagged.groupBy("_segment", key).agg(
-        F.min(ordering).alias("_start"), F.max_by(F.col(value), ordering).alias("_last")
-    )
+    ends = seg.groupBy(key, "_bucket").agg(F.max_by(F.col(value), ordering).alias("_last"))
     carried = ends.select(
-        "_segment",
         key,
-        F.lag("_last").over(Window.partitionBy(key).orderBy("_start")).alias("_carry"),
+        "_bucket",
+        F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carry"),
     )
-    fixed = lagged.join(carried, ["_segment", key], "left")
+    fixed = lagged.join(carried, [key, "_bucket"], "left")
     return fixed.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col(out))).drop(
-        "_segment", "_first", "_carry"
+        "_bucket", "_first", "_carry"
     )
 
 

@@ -442,7 +442,7 @@ def price_model_select(
     results = []
     try:
         for cand in model.candidates(seed):
-            fitted = model.build_pipeline(cand.regressor).fit(fit_part)
+            fitted = model.build_pipeline(cand.regressor, list(cand.features), cand.tokens).fit(fit_part)
             scored = fitted.transform(valid_part).select(F.col("label").alias("price"), "prediction")
             r2 = model.r2_score(scored, "price", "prediction").first()["r2"]
             results.append((cand.name, r2, fitted))
