@@ -78,7 +78,7 @@ def build_pipeline(
     return Pipeline(stages=[*vectorizers, assembler, regressor])
 
 
-def gbt(seed: int = 7, depth: int = 1, iterations: int = 30, step: float = 0.1, min_rows: int = 30) -> GBTRegressor:
+def gbt(seed: int = 7, depth: int = 1, iterations: int = 15, step: float = 0.2, min_rows: int = 30) -> GBTRegressor:
     """Boosted stumps by default: an additive model of single-threshold steps, which holds up on
     weak, noisy signal where deeper trees fit outliers."""
     return GBTRegressor(
@@ -107,11 +107,11 @@ def candidates(seed: int = 7) -> list[Candidate]:
     return [
         Candidate("gbt_stumps_counts", gbt(seed)),
         Candidate("gbt_stumps_all_numeric", gbt(seed, iterations=10), wide),
-        Candidate("gbt_depth2_counts", gbt(seed, depth=2, iterations=10)),
+        Candidate("gbt_depth2_counts", gbt(seed, depth=2, iterations=8, step=0.1)),
         Candidate(
             "random_forest_depth4_with_genres",
             RandomForestRegressor(
-                labelCol="label", featuresCol="features", maxDepth=4, numTrees=40, minInstancesPerNode=30, seed=seed
+                labelCol="label", featuresCol="features", maxDepth=4, numTrees=20, minInstancesPerNode=30, seed=seed
             ),
             wide,
             ("genres",),

@@ -99,14 +99,23 @@ def share_by_genre(games: DataFrame, reviews: DataFrame, vocabulary: DataFrame)
     )
 
 
-def distinct_reviewers(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct reviewers per game (HyperLogLog++ sketch, relative s.d. ``rsd``).
-
-    The sketch is merged map-side, so a hot game sends one sketch per task;
-    redeliveries do not change a sketch.
+def distinct_reviewers(reviews: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct reviewers per game: ``reviewers_estimate``.
+
+    By default the count is exact and takes two aggregations: distinct
+    (game, user) pairs, shuffled on the pair (near-uniform even for a hot
+    game), then a count per game that is pre-aggregated map-side. With
+    ``rsd`` it is a HyperLogLog++ sketch of that relative standard deviation
+    instead: one aggregation with a fixed-size buffer per game, but a sketch
+    can miss by one on games with only a handful of reviewers, where one
+    collision is already a large relative error. Redeliveries change neither.
     """
-    return reviews.groupBy("game_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("long").alias("reviewers_estimate")
+    if rsd is not None:
+        estimate = F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1))
+        return reviews.groupBy("game_id").agg(estimate.cast("long").alias("reviewers_estimate"))
+    pairs = reviews.select("game_id", "user_id").distinct()
+    return pairs.groupBy("game_id").agg(F.count("user_id").alias("reviewers_estimate")).select(
+        "game_id", F.greatest(F.col("reviewers_estimate"), F.lit(1)).cast("long").alias("reviewers_estimate")
     )
 
 
