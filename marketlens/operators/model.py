@@ -107,7 +107,6 @@ def candidates(seed: int = 7) -> list[Candidate]:
     return [
         Candidate("gbt_stumps_counts", gbt(seed)),
         Candidate("gbt_stumps_all_numeric", gbt(seed, iterations=10), wide),
-        Candidate("gbt_depth2_counts", gbt(seed, depth=2, iterations=8, step=0.1)),
         Candidate(
             "random_forest_depth4_with_genres",
             RandomForestRegressor(

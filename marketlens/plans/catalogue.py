@@ -48,37 +48,54 @@ def without_price_outliers(clean: DataFrame) -> DataFrame:
     return drop_max_rows(clean, "price", keep_nulls=False)
 
 
+def _with_derived(df: DataFrame, derived: dict[str, F.Column]) -> DataFrame:
+    """One projection: known columns in output order (release_date replaced), derived ones appended.
+
+    A single ``select`` keeps plan analysis to one pass; expressions shared by
+    several outputs (the parsed date, the ratio) are evaluated once per row by
+    Catalyst's common-subexpression elimination.
+    """
+    cols = []
+    for c in _ordered(df):
+        if c in derived and c != "release_date":
+            continue
+        cols.append(derived["release_date"].alias(c) if c == "release_date" else F.col(c))
+    extra = [v.alias(k) for k, v in derived.items() if k != "release_date"]
+    if "release_date" not in df.columns:
+        extra.insert(0, derived["release_date"].alias("release_date"))
+    return df.select(*cols, *extra)
+
+
 def standard_features(df: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Parse dates and derive age, price band, rating ratio and tier under the standard rules."""
-    ref = fn.as_of_column(as_of)
     date = fn.parse_release_date_standard("release_date")
     ratio = fn.rating_ratio("positive", "negative")
-    out = df.withColumns(
+    return _with_derived(
+        df,
         {
             "release_date": date,
-            "game_age": fn.age_years(date, ref),
+            "game_age": fn.age_years(date, fn.as_of_column(as_of)),
             "price_category": fn.price_band_standard("price"),
             "pn_ratio": ratio,
-        }
+            "popularity_tier": fn.popularity_tier_standard(ratio, "achievements"),
+        },
     )
-    out = out.withColumn("popularity_tier", fn.popularity_tier_standard("pn_ratio", "achievements"))
-    return out.select(*_ordered(out))
 
 
 def refresh_features(df: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Parse dates and derive age, price band, rating ratio and tier under the refresh rules."""
-    ref = fn.as_of_column(as_of)
     date = fn.parse_release_date_refresh("release_date")
-    out = df.withColumns(
+    ratio = fn.rating_ratio("positive", "negative")
+    return _with_derived(
+        df,
         {
             "release_date": date,
-            "game_age": fn.age_years_rounded(date, ref),
+            "game_age": fn.age_years_rounded(date, fn.as_of_column(as_of)),
             "price_category": fn.price_band_refresh("price"),
-            "pn_ratio": fn.rating_ratio("positive", "negative"),
-        }
+            "pn_ratio": ratio,
+            "popularity_tier": fn.popularity_tier_refresh(ratio),
+        },
     )
-    out = out.withColumn("popularity_tier", fn.popularity_tier_refresh("pn_ratio"))
-    return out.select(*_ordered(out))
 
 
 def _ordered(df: DataFrame) -> list[str]:

@@ -366,9 +366,14 @@ def release_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.release_seasonality(standard(spark, source_dir))
 
 
-def market_summary_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Headline figures over the catalogue after the change feed is merged and cleaned."""
-    return kpis.market_summary(catalogue.standard_catalogue(merged_catalogue(spark, source_dir)))
+def market_summary_current(spark: SparkSession, source_dir: str, catalogue_path: str | None = None) -> DataFrame:
+    """Headline figures over the catalogue after the change feed is merged and cleaned.
+
+    The merged catalogue is stored first: the cleaning reads it twice (for the
+    highest price, then for the rows), and the merge's shuffles should run once.
+    """
+    current = write_current_catalogue(spark, source_dir, catalogue_path)
+    return kpis.market_summary(catalogue.standard_catalogue(current))
 
 
 def regression_r2(spark: SparkSession, source_dir: str) -> DataFrame:

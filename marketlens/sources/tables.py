@@ -7,19 +7,35 @@ scan of whatever plan is built on top.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from marketlens.schema import FEED_SCHEMA, RAW_SCHEMA, REVIEW_SCHEMA
 
 GAMES_RAW = "games_raw"
 USER_REVIEWS = "user_reviews"
 CATALOGUE_FEED = "catalogue_feed"
 GENRE_LIST = "genre_list"
 
+GENRE_SCHEMA = T.StructType([T.StructField("genre", T.StringType(), True)])
+
+# Known table schemas: reads skip footer inference and bind columns by name.
+SCHEMAS = {
+    GAMES_RAW: RAW_SCHEMA,
+    USER_REVIEWS: REVIEW_SCHEMA,
+    CATALOGUE_FEED: FEED_SCHEMA,
+    GENRE_LIST: GENRE_SCHEMA,
+}
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(source_dir, name))
+    """Read one table; known tables are read with their declared schema."""
+    schema = SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(source_dir, name))
 
 
 def games_raw(spark: SparkSession, source_dir: str) -> DataFrame:
