@@ -65,7 +65,9 @@ def valid_changes(feed: DataFrame) -> DataFrame:
 def latest_changes(valid: DataFrame, until: dt.datetime | str | None = None) -> DataFrame:
     """The winning change per game: game_id, changed_at, seq, is_delete and the new values.
 
-    ``until`` keeps only changes that happened at or before that time.
+    ``until`` keeps only changes that happened at or before that time: a
+    datetime, or text with an explicit offset such as ``2024-07-01T00:00:00Z``
+    (text without one is read in the session time zone).
     """
     if until is not None:
         valid = valid.where(F.col("changed_at") <= F.lit(until).cast("timestamp"))

@@ -21,17 +21,25 @@ def _unpivot_struct_rows(wide: DataFrame, rows: list[Column]) -> DataFrame:
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """Nulls per column: position (1-based), column_name, null_count. One pass."""
-    counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"c{i}") for i, c in enumerate(df.columns)])
-    rows = [
-        F.struct(
-            F.lit(i + 1).cast("int").alias("position"),
-            F.lit(c).alias("column_name"),
-            F.col(f"c{i}").cast("long").alias("null_count"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return _unpivot_struct_rows(counts, rows)
+    """Nulls per column: position (1-based), column_name, null_count. One pass.
+
+    Counts non-null values per column (``count(col)``, which Parquet can
+    answer from column statistics when aggregate push-down is enabled) and
+    subtracts them from the row count, then unpivots the single wide row.
+    """
+    names = df.columns
+    keys = [f"c{i}" for i in range(len(names))]
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.col(f"`{c}`")).alias(k) for c, k in zip(names, keys)],
+    )
+    long = counts.unpivot(["_rows"], keys, "_key", "_filled")
+    position = (F.substring("_key", 2, 10).cast("int") + 1).cast("int")
+    return long.select(
+        position.alias("position"),
+        F.element_at(F.array(*[F.lit(c) for c in names]), position).alias("column_name"),
+        (F.col("_rows") - F.col("_filled")).cast("long").alias("null_count"),
+    )
 
 
 def fill_counts(df: DataFrame, fills: Mapping[str, str]) -> DataFrame:

@@ -28,8 +28,10 @@ log = logging.getLogger("marketlens")
 
 AsOf = str | dt.date | None
 
-# Point in time used by the as-of reconstruction when none is given.
-DEFAULT_AS_OF_TIME = "2024-07-01 00:00:00"
+# Point in time used by the as-of reconstruction when none is given (UTC).
+# Times are instants: a string without an offset would be read in the
+# session time zone.
+DEFAULT_AS_OF_TIME = "2024-07-01T00:00:00Z"
 
 
 # ---------------------------------------------------------------- inputs
