@@ -180,3 +180,31 @@ def unlisted_genre_tokens(games: DataFrame, vocabulary: DataFrame) -> DataFrame:
     tokens = games.select(F.explode(F.array_distinct(fn.trimmed_tokens("genres"))).alias("genre_token"))
     counts = tokens.groupBy("genre_token").agg(F.count("*").alias("games"))
     return counts.join(vocabulary.select(F.col("genre").alias("genre_token")), "genre_token", "left_anti")
+
+
+def developer_share(games: DataFrame, reviews_per_game: DataFrame, column: str = "developers") -> DataFrame:
+    """Per studio token: games listing it, their mean price, share of all games, and reviews received.
+
+    A game counts once per studio even if the name repeats in its list;
+    tokens are trimmed. Reviews are per-game counts joined on ``game_id``
+    (one row per game), so the heavy-tailed studio distribution is handled
+    by map-side aggregation on the exploded tokens.
+    """
+    total = games.agg(F.count("*").alias("_all"))
+    tokens = F.explode(F.array_distinct(fn.trimmed_tokens(column))).alias("developer")
+    per_row = games.select("game_id", "price", tokens)
+    by_dev = per_row.groupBy("developer").agg(F.count("*").alias("games"), F.avg("price").alias("avg_price"))
+    game_devs = per_row.select("game_id", "developer").distinct()
+    reviewed = (
+        game_devs.join(reviews_per_game.select("game_id", "reviews"), "game_id")
+        .groupBy("developer")
+        .agg(F.sum("reviews").alias("reviews"))
+    )
+    out = by_dev.join(reviewed, "developer", "left").crossJoin(F.broadcast(total))
+    return out.select(
+        "developer",
+        "games",
+        "avg_price",
+        (F.col("games") / F.col("_all")).alias("share_of_games"),
+        F.coalesce(F.col("reviews"), F.lit(0)).cast("long").alias("reviews"),
+    )

@@ -177,3 +177,22 @@ def orphans(games: DataFrame, reviews: DataFrame) -> DataFrame:
         F.max("posted_at").alias("last_posted"),
     )
     return per_game.join(games.select("game_id"), "game_id", "left_anti")
+
+
+def language_mix(reviews: DataFrame) -> DataFrame:
+    """Per UTC month and review language: reviews, share recommended, and share of the month's reviews.
+
+    Counts aggregate map-side per (month, language); the month totals come
+    from a window over those aggregated rows, partitioned by month.
+    """
+    counts = dedup_reviews(reviews).groupBy(fn.utc_month("posted_at").alias("month"), "language").agg(
+        F.count("*").alias("reviews"), F.count_if(F.col("is_recommended")).alias("_rec")
+    )
+    month_total = F.sum("reviews").over(Window.partitionBy("month"))
+    return counts.select(
+        "month",
+        "language",
+        "reviews",
+        (F.col("_rec") / F.col("reviews")).alias("recommended_share"),
+        (F.col("reviews") / month_total).alias("share_of_month"),
+    )

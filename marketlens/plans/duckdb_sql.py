@@ -412,6 +412,28 @@ REVIEW_DAILY_COUNTS = with_ctes(
     REVIEWS_UNIQUE,
 )
 RAW_CATALOGUE = "SELECT * FROM games_raw"
+DEVELOPER_MARKET_SHARE = with_ctes(
+    "SELECT d.developer, d.games, d.avg_price, d.games / (SELECT count(*) FROM s) AS share_of_games, "
+    "CAST(coalesce(r.reviews, 0) AS BIGINT) AS reviews FROM "
+    "(SELECT developer, CAST(count(*) AS BIGINT) AS games, avg(price) AS avg_price FROM "
+    "(SELECT DISTINCT rid, game_id, price, trim(tok, ' ') AS developer FROM "
+    "(SELECT rid, game_id, price, unnest(string_split(developers, ',')) AS tok FROM "
+    "(SELECT row_number() OVER () AS rid, * FROM s))) GROUP BY 1) d "
+    "LEFT JOIN (SELECT developer, sum(n) AS reviews FROM "
+    "(SELECT DISTINCT game_id, trim(unnest(string_split(developers, ',')), ' ') AS developer FROM s) gd "
+    "JOIN (SELECT game_id, count(*) AS n FROM rv GROUP BY 1) c USING (game_id) GROUP BY 1) r USING (developer)",
+    CLEANED,
+    KEPT,
+    STANDARD,
+    REVIEWS_UNIQUE,
+)
+REVIEW_LANGUAGE_MIX = with_ctes(
+    "SELECT month, language, reviews, rec / reviews AS recommended_share, "
+    "reviews / sum(reviews) OVER (PARTITION BY month) AS share_of_month FROM "
+    "(SELECT strftime(timezone('UTC', posted_at), '%Y-%m') AS month, language, CAST(count(*) AS BIGINT) AS reviews, "
+    "count(*) FILTER (WHERE is_recommended) AS rec FROM rv GROUP BY 1, 2)",
+    REVIEWS_UNIQUE,
+)
 
 
 def _stacked(parts: list[tuple[str, str, str, str, str | None]]) -> str:
@@ -538,4 +560,6 @@ def all_queries() -> dict[str, str]:
         "review_orphans": REVIEW_ORPHANS,
         "review_daily_counts_stream": REVIEW_DAILY_COUNTS,
         "quoted_csv_ingest": RAW_CATALOGUE,
+        "developer_market_share": DEVELOPER_MARKET_SHARE,
+        "review_language_mix": REVIEW_LANGUAGE_MIX,
     }

@@ -607,3 +607,15 @@ def top_reviewed_games_monthly(spark: SparkSession, source_dir: str) -> DataFram
 def review_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.orphans(tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir))
 
+
+
+def developer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games, mean price, share of games and reviews received per studio of the transformed catalogue."""
+    per_game = reviews.dedup_reviews(tables.user_reviews(spark, source_dir)).groupBy("game_id").agg(
+        F.count("*").alias("reviews")
+    )
+    return reports.developer_share(standard(spark, source_dir), per_game)
+
+
+def review_language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.language_mix(tables.user_reviews(spark, source_dir))
