@@ -462,10 +462,11 @@ def price_model_select(
     return spark.createDataFrame(rows, "candidate string, validation_r2 double, selected boolean")
 
 
-def kpi_tables(games: DataFrame) -> dict[str, DataFrame]:
+def kpi_tables(games: DataFrame, vocabulary: DataFrame) -> dict[str, DataFrame]:
     """The dashboard's KPI tables over a transformed catalogue."""
     return {
         "market_summary": kpis.market_summary(games),
+        "avg_price_by_genre": reports.avg_price_by_genre(games, vocabulary),
         "free_vs_paid_uplift": kpis.free_vs_paid_uplift(games),
         "platform_share": kpis.platform_share(games),
         "release_seasonality": kpis.release_seasonality(games),
@@ -496,7 +497,7 @@ def daily_refresh_retrain(
     r2 = model.r2_score(scored, "price", "prediction").first()["r2"]
     rows = [("export", f"{out}/export", csv.read_csv(spark, f"{out}/export", TRANSFORMED_SCHEMA).count(), None)]
     rows.append(("model", f"{out}/model", train.count(), r2))
-    for name, table in kpi_tables(games).items():
+    for name, table in kpi_tables(games, tables.genre_list(spark, source_dir)).items():
         table.write.mode("overwrite").parquet(f"{out}/kpi/{name}")
         rows.append((name, f"{out}/kpi/{name}", spark.read.parquet(f"{out}/kpi/{name}").count(), None))
     return spark.createDataFrame(rows, "output string, location string, rows bigint, r2_test double")

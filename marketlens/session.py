@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,13 +42,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/marketlens/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
-
-    Used where several results read one intermediate table: each reads the
-    stored copy instead of recomputing the plan, and a lost executor costs a
-    re-read rather than a recomputation from the sources.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -60,3 +60,9 @@ def test_games_read_twice_for_the_cleaned_catalogue(spark, sf001):
 def test_per_game_review_counts_are_partially_aggregated(spark, sf001):
     text = plan(jobs.review_engagement_by_price_model(spark, sf001))
     assert "partial_count" in text
+
+
+def test_top_k_per_month_limits_before_the_shuffle(spark, sf001):
+    text = plan(jobs.top_reviewed_games_monthly(spark, sf001))
+    tree = text[: text.index("\n\n")]
+    assert tree.count("WindowGroupLimit") == 2, tree

@@ -30,3 +30,20 @@ def test_salted_join_equals_plain_join(spark):
         got = sorted(tuple(r) for r in salted_join(big, small, "k", "id", 8, how).select("id", "k", "label").collect())
         exp = sorted(tuple(r) for r in big.join(small, "k", how).select("id", "k", "label").collect())
         assert got == exp
+
+
+def test_export_sort_spreads_a_popular_price(spark):
+    from marketlens.plans.catalogue import by_price_descending
+
+    # A third of the rows share price 0, the rest are spread out.
+    rows = [(i, f"g{i}", 0.0 if i % 3 == 0 else float(i % 97)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "game_id long, name string, price double")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep every range so the split itself is measured
+    try:
+        sizes = by_price_descending(df).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(sizes) > 1
+    assert max(r["count"] for r in sizes) < 2000
