@@ -49,7 +49,7 @@ def parse_release_date_refresh(text: Column | str) -> Column:
 
 
 def as_of_column(as_of: str | _dt.date | None) -> Column:
-    """The reference date of age calculations; today when not given."""
+    """The date ages are measured to; today when not given."""
     if as_of is None:
         return F.current_date()
     return F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of)
