@@ -80,15 +80,16 @@ def latest_changes(valid: DataFrame, until: dt.datetime | str | None = None) ->
     return valid.groupBy("game_id").agg(F.max(payload).alias("w")).select("game_id", "w.*")
 
 
-def apply_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_changes(base: DataFrame, winners: DataFrame, base_ids: DataFrame | None = None) -> DataFrame:
     """Apply one winning change per game to the catalogue ``base``.
 
     A delete removes every row of the game. An upsert replaces the changed
     fields of every row of the game with the new values, nulls included, and
     keeps the other columns; a game new to the catalogue gets a row with the
-    other columns null. Games without a change pass through. Base rows are
-    never shuffled on their long text columns beyond the join on ``game_id``,
-    and the winners side has one row per game, so the join has no hot key.
+    other columns null. Games without a change pass through. The winners side
+    has one row per game, so the join has no hot key. ``base_ids`` (any
+    frame with the catalogue's ``game_id`` values) lets the check for new
+    games read one narrow column instead of ``base``.
     """
     new = winners.select(
         "game_id",
@@ -103,8 +104,12 @@ def apply_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
             for c in base.columns
         ]
     )
-    base_ids = base.select("game_id")
-    inserted = new.where(~F.col("_is_delete")).join(base_ids, "game_id", "left_anti")
+    upserts = new.where(~F.col("_is_delete"))
+    ids = (base if base_ids is None else base_ids).select("game_id")
+    # Changed games already in the catalogue: a semi join that keeps the large
+    # side narrow and lets the planner broadcast the changed ids when small.
+    known = ids.join(upserts.select("game_id"), "game_id", "left_semi")
+    inserted = upserts.join(known, "game_id", "left_anti")
     types = dict(base.dtypes)
     inserted = inserted.select(
         *[
@@ -119,7 +124,7 @@ def apply_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
 
 def merge_feed(raw: DataFrame, feed: DataFrame, until: dt.datetime | str | None = None) -> DataFrame:
     """The catalogue after applying the feed to the snapshot ``raw`` (repeated rows collapsed)."""
-    return apply_changes(raw.distinct(), latest_changes(valid_changes(feed), until))
+    return apply_changes(raw.distinct(), latest_changes(valid_changes(feed), until), raw.select("game_id"))
 
 
 def late_changes_by_day(feed: DataFrame, late_hours: float = 24.0) -> DataFrame:
