@@ -142,6 +142,12 @@ SQL_REPORTS = [
 ]
 
 
+def run_sql(spark: SparkSession, table: DataFrame, query: str, view: str = "games") -> DataFrame:
+    """Register ``table`` as the session view ``view`` and run ``query`` against it."""
+    table.createOrReplaceTempView(view)
+    return spark.sql(query)
+
+
 def sql_reports(spark: SparkSession, games: DataFrame, view: str = "games") -> DataFrame:
     """Register ``games`` as a view and run the six SQL reports, stacked."""
     games.createOrReplaceTempView(view)

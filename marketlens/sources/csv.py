@@ -79,6 +79,18 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
     return spark.read.options(**opts).schema(schema).csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read CSV with a header, guessing column types from the data (one extra pass).
+
+    Uses Spark's default dialect: backslash escapes and one record per line.
+    Files with doubled quotes or newlines inside fields need ``read_raw_export``
+    instead; with a known schema, ``read_csv`` skips the guessing pass.
+    """
+    return spark.read.options(header="true", inferSchema="true").csv(
+        list(paths) if not isinstance(paths, str) else paths
+    )
+
+
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read CSV with every column as text, named by the header; quoted and multi-line records are whole."""
     opts = dict(_READ_OPTIONS, inferSchema="false")

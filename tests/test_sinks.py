@@ -131,3 +131,15 @@ def test_feed_merge_is_idempotent(spark, sf001, workdir):
     )
     assert sorted(again.collect(), key=str) == sorted(set(rows), key=str)
     assert sorted(jobs.catalogue_feed_upsert(spark, sf001, path).collect(), key=str) == rows
+
+
+def test_inferred_reader_and_sql_view(spark, workdir):
+    from marketlens.plans.market_report import run_sql
+
+    path = os.path.join(workdir, "plain.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("name,price,windows\nA,1.5,true\nB,20,false\n")
+    df = csv.read_csv_inferred(spark, path)
+    assert [t for _, t in df.dtypes] == ["string", "double", "boolean"]
+    out = run_sql(spark, df, "SELECT count(*) AS n, max(price) AS top FROM games").first()
+    assert (out.n, out.top) == (2, 20.0)
