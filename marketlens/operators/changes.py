@@ -36,7 +36,7 @@ def dedup_feed(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
-def rejection_reason(feed: DataFrame) -> Column:
+def rejection_reason() -> Column:
     """The first rule a change fails, or null when it can be applied."""
     kind = change_kind()
     negative = F.col("price") < 0
@@ -51,7 +51,7 @@ def rejection_reason(feed: DataFrame) -> Column:
 
 def rejected_changes(feed: DataFrame) -> DataFrame:
     """Changes that cannot be applied, once per ``seq``: seq, game_id, reason."""
-    checked = dedup_feed(feed).select("seq", "game_id", rejection_reason(feed).alias("reason"))
+    checked = dedup_feed(feed).select("seq", "game_id", rejection_reason().alias("reason"))
     return checked.where(F.col("reason").isNotNull())
 
 
@@ -59,7 +59,7 @@ def valid_changes(feed: DataFrame) -> DataFrame:
     """Applicable changes with their normalised ``kind``. Redeliveries are left in:
     the winner selection is unaffected by them, so no de-duplication shuffle is needed.
     """
-    return feed.where(rejection_reason(feed).isNull()).withColumn("kind", change_kind())
+    return feed.where(rejection_reason().isNull()).withColumn("kind", change_kind())
 
 
 def latest_changes(valid: DataFrame, until: dt.datetime | str | None = None) -> DataFrame:
