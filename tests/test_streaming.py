@@ -102,3 +102,15 @@ def test_bounded_state_variant_agrees_on_ordered_input(spark, sf001, workdir):
 def test_stream_schemas_match_tables(spark, sf001):
     assert tables.catalogue_feed(spark, sf001).schema.simpleString() == FEED_SCHEMA.simpleString()
     assert tables.user_reviews(spark, sf001).schema.simpleString() == REVIEW_SCHEMA.simpleString()
+
+
+def test_feed_stream_rerun_without_new_files_changes_nothing(spark, sf001, workdir):
+    src = os.path.join(workdir, "src")
+    os.makedirs(src)
+    for name in ["games_raw.parquet", "catalogue_feed.parquet"]:
+        os.symlink(os.path.join(sf001, name), os.path.join(src, name))
+    work = os.path.join(workdir, "state")
+    first = sorted(feed_stream.catalogue_feed_stream_upsert(spark, src, work).collect(), key=str)
+    again = sorted(feed_stream.catalogue_feed_stream_upsert(spark, src, work).collect(), key=str)
+    assert first == again
+    assert len([d for d in os.listdir(os.path.join(work, "winners")) if d.startswith("batch_id=")]) == 1
