@@ -208,3 +208,32 @@ def developer_share(games: DataFrame, reviews_per_game: DataFrame, column: str =
         (F.col("games") / F.col("_all")).alias("share_of_games"),
         F.coalesce(F.col("reviews"), F.lit(0)).cast("long").alias("reviews"),
     )
+
+
+def genre_release_trend(games: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Releases and mean price per vocabulary genre and release year (dated games only).
+
+    Exact, untrimmed genre membership, a game counted once per genre. The
+    exploded rows are pre-aggregated per (genre, year) before the join with
+    the vocabulary, which is bounded by genres times years.
+    """
+    dated = games.where(F.col("release_date").isNotNull())
+    tokens = F.explode(F.array_distinct(fn.split_tokens("genres"))).alias("genre")
+    per_year = (
+        dated.select(tokens, F.year("release_date").alias("release_year"), "price")
+        .groupBy("genre", "release_year")
+        .agg(F.count("*").alias("releases"), F.avg("price").alias("avg_price"))
+    )
+    return per_year.join(vocabulary.select("genre"), "genre", "left_semi").orderBy("genre", "release_year")
+
+
+PRICE_BANDS = ["Low", "Medium", "High"]
+
+
+def price_band_by_platform(games: DataFrame) -> DataFrame:
+    """Games per platform combination and price band, one column per band (a fixed-value pivot)."""
+    grouped = games.groupBy(fn.platform_label().alias("Platforms")).pivot("price_category", PRICE_BANDS).count()
+    return grouped.select(
+        "Platforms",
+        *[F.coalesce(F.col(b), F.lit(0)).cast("long").alias(b) for b in PRICE_BANDS],
+    ).withColumn("games", sum((F.col(b) for b in PRICE_BANDS), F.lit(0)).cast("long"))

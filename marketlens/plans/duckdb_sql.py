@@ -427,6 +427,19 @@ DEVELOPER_MARKET_SHARE = with_ctes(
     STANDARD,
     REVIEWS_UNIQUE,
 )
+GENRE_RELEASE_TREND = standard(
+    "SELECT genre, CAST(year(release_date) AS INTEGER) AS release_year, CAST(count(*) AS BIGINT) AS releases, "
+    "avg(price) AS avg_price FROM (SELECT DISTINCT rid, genre, release_date, price FROM "
+    "(SELECT rid, release_date, price, unnest(string_split(genres, ',')) AS genre FROM "
+    "(SELECT row_number() OVER () AS rid, * FROM s WHERE release_date IS NOT NULL))) "
+    "WHERE genre IN (SELECT genre FROM genre_list) GROUP BY 1, 2 ORDER BY 1, 2"
+)
+PRICE_BAND_BY_PLATFORM = standard(
+    f"SELECT {_PLATFORM} AS Platforms, CAST(count(*) FILTER (WHERE price_category = 'Low') AS BIGINT) AS Low, "
+    "CAST(count(*) FILTER (WHERE price_category = 'Medium') AS BIGINT) AS Medium, "
+    "CAST(count(*) FILTER (WHERE price_category = 'High') AS BIGINT) AS High, "
+    "CAST(count(*) AS BIGINT) AS games FROM s GROUP BY 1"
+)
 REVIEW_LANGUAGE_MIX = with_ctes(
     "SELECT month, language, reviews, rec / reviews AS recommended_share, "
     "reviews / sum(reviews) OVER (PARTITION BY month) AS share_of_month FROM "
@@ -562,4 +575,6 @@ def all_queries() -> dict[str, str]:
         "quoted_csv_ingest": RAW_CATALOGUE,
         "developer_market_share": DEVELOPER_MARKET_SHARE,
         "review_language_mix": REVIEW_LANGUAGE_MIX,
+        "genre_release_trend": GENRE_RELEASE_TREND,
+        "price_band_by_platform": PRICE_BAND_BY_PLATFORM,
     }

@@ -620,3 +620,11 @@ def developer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.language_mix(tables.user_reviews(spark, source_dir))
+
+
+def genre_release_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.genre_release_trend(standard(spark, source_dir), tables.genre_list(spark, source_dir))
+
+
+def price_band_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.price_band_by_platform(standard(spark, source_dir))
