@@ -125,20 +125,19 @@ def candidates(seed: int = 7) -> list[Candidate]:
 def r2_score(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: rows and r2 = 1 - SSE / SST around the mean label; null when all labels are equal.
 
-    The mean comes from a one-row aggregate joined back (a broadcast of one
-    row) rather than the expansion sum(y^2) - n * mean^2, which loses
-    precision on large tables.
+    One aggregation pass: SSE / SST = mean squared error / population
+    variance of the label, and Spark's variance aggregate merges partial
+    moments in a numerically stable way, so no second pass for the mean.
     """
     y, p = F.col(label), F.col(prediction)
-    mean = df.agg(F.avg(label).alias("_mean"))
-    stats = df.crossJoin(F.broadcast(mean)).agg(
+    stats = df.agg(
         F.count("*").alias("rows"),
-        F.sum((y - p) * (y - p)).alias("sse"),
-        F.sum((y - F.col("_mean")) * (y - F.col("_mean"))).alias("sst"),
+        F.avg((y - p) * (y - p)).alias("mse"),
+        F.var_pop(y).alias("var"),
     )
     return stats.select(
         F.col("rows").cast("long").alias("rows"),
-        F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).alias("r2"),
+        F.when(F.col("var") > 0, 1 - F.col("mse") / F.col("var")).alias("r2"),
     )
 
 

@@ -190,7 +190,7 @@ def developer_share(games: DataFrame, reviews_per_game: DataFrame, column: str =
     (one row per game), so the heavy-tailed studio distribution is handled
     by map-side aggregation on the exploded tokens.
     """
-    total = games.agg(F.count("*").alias("_all"))
+    total = games.agg(F.count("*")).scalar()
     tokens = F.explode(F.array_distinct(fn.trimmed_tokens(column))).alias("developer")
     per_row = games.select("game_id", "price", tokens)
     by_dev = per_row.groupBy("developer").agg(F.count("*").alias("games"), F.avg("price").alias("avg_price"))
@@ -200,12 +200,12 @@ def developer_share(games: DataFrame, reviews_per_game: DataFrame, column: str =
         .groupBy("developer")
         .agg(F.sum("reviews").alias("reviews"))
     )
-    out = by_dev.join(reviewed, "developer", "left").crossJoin(F.broadcast(total))
+    out = by_dev.join(reviewed, "developer", "left")
     return out.select(
         "developer",
         "games",
         "avg_price",
-        (F.col("games") / F.col("_all")).alias("share_of_games"),
+        (F.col("games") / total).alias("share_of_games"),
         F.coalesce(F.col("reviews"), F.lit(0)).cast("long").alias("reviews"),
     )
 

@@ -412,8 +412,10 @@ def train_price_model(
     fitted.write().overwrite().save(model_path or model_path_for(spark, source_dir))
     scored = fitted.transform(test).select(F.col("label").alias("price"), "prediction")
     r2 = model.r2_score(scored, "price", "prediction")
-    counts = train.agg(F.count("*").alias("train_rows"))
-    summary = counts.crossJoin(r2.select(F.col("rows").alias("test_rows"), F.col("r2").alias("r2_test")))
+    train_rows = train.agg(F.count("*")).scalar()
+    summary = r2.select(
+        train_rows.cast("long").alias("train_rows"), F.col("rows").alias("test_rows"), F.col("r2").alias("r2_test")
+    )
     return fitted, summary
 
 
