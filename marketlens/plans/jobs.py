@@ -229,19 +229,32 @@ def quarantined_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Games both rule sets keep but label differently in date, price band or tier."""
+    """Games both rule sets keep but label differently in date, price band or tier.
+
+    Each rule set's rows are collapsed to distinct whole rows, then to
+    distinct label triples per game with how many distinct rows carry them.
+    Only triples are joined (a game has few, however many rows it has), and
+    a differing pair of triples is emitted once per pair of rows behind it.
+    """
     raw = tables.games_raw(spark, source_dir)
     keys = ["release_date", "price_category", "popularity_tier"]
-    a = catalogue.standard_catalogue(raw).distinct().select(
-        "game_id", *[F.col(k).alias(f"a_{k}") for k in keys]
-    )
-    b = catalogue.refresh_catalogue(raw).distinct().select(
-        "game_id", *[F.col(k).alias(f"b_{k}") for k in keys]
-    )
+
+    def triples(df: DataFrame, side: str) -> DataFrame:
+        return (
+            df.distinct()
+            .groupBy("game_id", *keys)
+            .agg(F.count("*").alias(f"{side}_n"))
+            .select("game_id", *[F.col(k).alias(f"{side}_{k}") for k in keys], f"{side}_n")
+        )
+
+    a = triples(catalogue.standard_catalogue(raw), "a")
+    b = triples(catalogue.refresh_catalogue(raw), "b")
     differs = F.lit(False)
     for k in keys:
         differs = differs | ~F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}"))
-    return a.join(b, "game_id").where(differs).select(
+    pairs = a.join(b, "game_id").where(differs)
+    copies = F.explode(F.sequence(F.lit(1), F.col("a_n") * F.col("b_n")))
+    return pairs.select(
         "game_id",
         F.col("a_release_date").alias("standard_release_date"),
         F.col("b_release_date").alias("refresh_release_date"),
@@ -249,7 +262,8 @@ def profile_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("b_price_category").alias("refresh_price_category"),
         F.col("a_popularity_tier").alias("standard_tier"),
         F.col("b_popularity_tier").alias("refresh_tier"),
-    )
+        copies.alias("_copy"),
+    ).drop("_copy")
 
 
 # ---------------------------------------------------------------- market reports

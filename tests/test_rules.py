@@ -195,3 +195,29 @@ def test_counts_add_up(spark, sf001):
     assert s.where(F.col("release_date").isNull()).count() + sum(
         r.releases for r in kpis.release_seasonality(s).collect()
     ) == n
+
+
+def test_disagreements_pair_every_distinct_row(spark, workdir):
+    import os
+
+    from marketlens.plans import jobs
+    from marketlens.sources import tables
+
+    # One game, two distinct rows (names differ), dated only under the refresh rules.
+    games = raw_rows(
+        spark,
+        [
+            {"game_id": 7, "name": "x", "release_date": "2024-03-20", "price": 5.0, "positive": 1},
+            {"game_id": 7, "name": "y", "release_date": "2024-03-20", "price": 5.0, "positive": 1},
+            {"game_id": 8, "name": "z", "release_date": "Mar 1, 2024", "price": 99.0, "positive": 1},
+        ],
+    )
+    games.write.parquet(os.path.join(workdir, "games_raw.parquet"))
+    for name, schema in tables.SCHEMAS.items():
+        if name != "games_raw":
+            spark.createDataFrame([], schema).write.parquet(os.path.join(workdir, name + ".parquet"))
+    rows = jobs.profile_disagreements(spark, workdir).collect()
+    assert len(rows) == 4
+    assert {(r.game_id, r.standard_release_date, r.refresh_release_date) for r in rows} == {
+        (7, None, dt.date(2024, 3, 20))
+    }
