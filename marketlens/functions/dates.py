@@ -60,9 +60,12 @@ def age_years(date: Column | str, as_of: Column, year_days: float = 365.0) -> Co
     return F.datediff(as_of, _col(date)) / F.lit(year_days)
 
 
-def age_years_rounded(date: Column | str, as_of: Column, digits: int = 2) -> Column:
-    """Age in years rounded to ``digits`` decimals; null without a date."""
-    return F.round(age_years(date, as_of), digits)
+def age_years_rounded(
+    date: Column | str, as_of: Column, digits: int = 2, year_days: float = 365.0, fill: float | None = None
+) -> Column:
+    """Age in years rounded to ``digits`` decimals; null without a date unless ``fill`` is given."""
+    age = F.round(age_years(date, as_of, year_days), digits)
+    return age if fill is None else F.coalesce(age, F.lit(float(fill)))
 
 
 def utc_date(ts: Column | str) -> Column:
