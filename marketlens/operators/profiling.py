@@ -113,6 +113,23 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str], alias: str = "duplic
     return df.groupBy(*keys).count().where(F.col("count") > 1).agg(F.count("*").alias(alias))
 
 
+def duplicate_summary(df: DataFrame, key: str = "name") -> DataFrame:
+    """Both duplicate counts from one grouping on every column.
+
+    One row: duplicate_groups (distinct whole rows occurring at least twice)
+    and duplicate_names (``key`` values used by two or more rows). The
+    second count regroups the first grouping's output, which is already
+    collapsed, so the table is shuffled once.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    groups = df.groupBy(*cols).agg(F.count("*").alias("_n"))
+    per_key = groups.groupBy(key).agg(F.sum("_n").alias("_k"), F.count_if(F.col("_n") > 1).alias("_dup"))
+    return per_key.agg(
+        F.coalesce(F.sum("_dup"), F.lit(0)).cast("long").alias("duplicate_groups"),
+        F.count_if(F.col("_k") > 1).alias("duplicate_names"),
+    )
+
+
 def top_by(df: DataFrame, column: str, k: int, columns: Sequence[str], tie: str) -> DataFrame:
     """The ``k`` rows with the highest ``column`` (nulls last, ties by ``tie``) with a 1-based rank."""
     from marketlens.operators.reports import ranked

@@ -85,8 +85,7 @@ def run_standard_transform(
         checks["price_summary"] = profiling.price_summary(clean).collect()
         checks["top_priced"] = profiling.top_by(clean, "price", 10, ["name", "price"], "name").collect()
         kept = catalogue.without_price_outliers(clean)
-        checks["duplicate_groups"] = profiling.duplicate_row_count(kept).collect()
-        checks["duplicate_names"] = profiling.duplicate_key_count(kept, ["name"]).collect()
+        checks["duplicates"] = profiling.duplicate_summary(kept).collect()
         csv.write_csv(catalogue.standard_features(kept, as_of), output_path)
     finally:
         clean.unpersist()

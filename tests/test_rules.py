@@ -221,3 +221,25 @@ def test_disagreements_pair_every_distinct_row(spark, workdir):
     assert {(r.game_id, r.standard_release_date, r.refresh_release_date) for r in rows} == {
         (7, None, dt.date(2024, 3, 20))
     }
+
+
+def test_rounded_age_options(spark):
+    from marketlens import functions as fn
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 1),), (None,)], "d date")
+    ref = fn.as_of_column("2025-01-01")
+    got = df.select(
+        fn.age_years_rounded("d", ref).alias("a"),
+        fn.age_years_rounded("d", ref, year_days=365.25, fill=0).alias("b"),
+    ).collect()
+    assert [(r.a, r.b) for r in got] == [(1.0, 1.0), (None, 0.0)]
+
+
+def test_duplicate_summary_matches_separate_counts(spark, sf001, odd_dir):
+    from marketlens.plans import jobs
+
+    for d in (sf001, odd_dir):
+        kept = jobs.without_outliers(spark, d)
+        both = profiling.duplicate_summary(kept).first()
+        assert both.duplicate_groups == profiling.duplicate_row_count(kept).first()[0]
+        assert both.duplicate_names == profiling.duplicate_key_count(kept, ["name"]).first()[0]
