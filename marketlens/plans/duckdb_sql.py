@@ -126,10 +126,12 @@ rv AS (SELECT * FROM user_reviews QUALIFY row_number() OVER (PARTITION BY review
 
 
 def with_ctes(body: str, *ctes: str, raw: str = "games_raw") -> str:
+    """A statement: the CTEs (reading the raw catalogue from ``raw``), then ``body``."""
     return "WITH " + ",".join(c.replace("{raw}", raw) for c in ctes) + "\n" + body
 
 
 def standard(body: str) -> str:
+    """A statement over ``s``, the transformed catalogue under the standard rules."""
     return with_ctes(body, CLEANED, KEPT, STANDARD)
 
 

@@ -153,10 +153,12 @@ def daily_refresh_incremental(
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls per column of the raw catalogue, all columns in file order."""
     return profiling.null_profile(tables.games_raw(spark, source_dir))
 
 
 def null_profile_after_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls per column after the required-column filter, drops and fills; required and filled columns show 0."""
     return profiling.null_profile(cleaned(spark, source_dir))
 
 
@@ -169,26 +171,32 @@ def imputed_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price mean, sample standard deviation, minimum and maximum before and after the outlier step."""
     return profiling.price_summary(cleaned(spark, source_dir))
 
 
 def top_priced_games(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The most expensive cleaned games before outlier removal, ties by name."""
     return profiling.top_by(cleaned(spark, source_dir), "price", k, ["name", "price"], "name")
 
 
 def max_price_row(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One whole cleaned row at the highest price: the outlier candidate."""
     return profiling.max_row(cleaned(spark, source_dir), "price")
 
 
 def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole rows repeated after cleaning and outlier removal, with their count."""
     return profiling.duplicate_rows(without_outliers(spark, source_dir))
 
 
 def duplicate_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many distinct whole rows repeat after cleaning and outlier removal."""
     return profiling.duplicate_row_count(without_outliers(spark, source_dir))
 
 
 def duplicate_name_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many names are used by more than one row after cleaning and outlier removal."""
     return profiling.duplicate_key_count(without_outliers(spark, source_dir), ["name"])
 
 
@@ -269,70 +277,87 @@ def profile_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def avg_price_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price per popularity tier of the transformed catalogue."""
     return reports.avg_price_by_tier(standard(spark, source_dir))
 
 
 def games_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games per popularity tier of the transformed catalogue."""
     return reports.games_by_tier(standard(spark, source_dir))
 
 
 def releases_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games per calendar month of release, years pooled, undated games first."""
     return reports.releases_by_month(standard(spark, source_dir))
 
 
 def top_ages_by_achievements(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The ten exact ages with the highest mean achievement count."""
     return reports.top_ages_by_achievements(standard(spark, source_dir, as_of))
 
 
 def free_vs_paid_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean positive ratings of free against paid games."""
     return reports.free_vs_paid_ratings(standard(spark, source_dir))
 
 
 def avg_price_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price per vocabulary genre, exact token membership; null for unused genres."""
     return reports.avg_price_by_genre(standard(spark, source_dir), tables.genre_list(spark, source_dir))
 
 
 def top_genres_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vocabulary genres with the highest mean price."""
     return reports.top_genres_by_price(standard(spark, source_dir), tables.genre_list(spark, source_dir))
 
 
 def top_recommended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most recommended games."""
     return reports.top_recommended(standard(spark, source_dir))
 
 
 def monthly_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean price of paid games per release month and the change from the previous month with data."""
     return reports.monthly_price_change(standard(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent category tokens, grouped before trimming."""
     return reports.top_categories(standard(spark, source_dir))
 
 
 def top_categories_merged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent category tokens after trimming."""
     return reports.top_categories(standard(spark, source_dir), merge_trimmed=True)
 
 
 def platform_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games per platform combination, most common first."""
     return reports.platform_counts(standard(spark, source_dir))
 
 
 def top_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten rated games with the highest share of positive ratings."""
     return reports.top_engagement(standard(spark, source_dir))
 
 
 def recommendations_by_dlc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean recommendations for the ten smallest add-on counts, a null count first."""
     return reports.recommendations_by_dlc(standard(spark, source_dir))
 
 
 def category_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per category token of every transformed game, raw and trimmed."""
     return reports.category_tokens(standard(spark, source_dir))
 
 
 def games_with_genre(spark: SparkSession, source_dir: str, genre: str = "Indie") -> DataFrame:
+    """Transformed games whose genre list holds ``genre`` exactly."""
     return reports.games_with_genre(standard(spark, source_dir), genre)
 
 
 def unlisted_genre_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trimmed genre tokens outside the vocabulary, with the games using each."""
     return reports.unlisted_genre_tokens(standard(spark, source_dir), tables.genre_list(spark, source_dir))
 
 
@@ -362,22 +387,27 @@ def market_report_sql(
 
 
 def market_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games, total recommendations, mean price and share under ten dollars."""
     return kpis.market_summary(standard(spark, source_dir))
 
 
 def free_vs_paid_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Free and paid means of positive ratings and playtime, with the relative uplift."""
     return kpis.free_vs_paid_uplift(standard(spark, source_dir))
 
 
 def platform_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of games per platform combination, marked exclusive, cross-platform or none."""
     return kpis.platform_share(standard(spark, source_dir))
 
 
 def games_by_price_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games and share of games per price band."""
     return kpis.games_by_price_category(standard(spark, source_dir))
 
 
 def release_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Releases per calendar month and the month's mean price relative to all dated games."""
     return kpis.release_seasonality(standard(spark, source_dir))
 
 
@@ -540,16 +570,19 @@ def write_current_catalogue(spark: SparkSession, source_dir: str, catalogue_path
 
 
 def catalogue_feed_upsert(spark: SparkSession, source_dir: str, catalogue_path: str | None = None) -> DataFrame:
+    """Merge the change feed into the catalogue and store it as the current catalogue table."""
     return write_current_catalogue(spark, source_dir, catalogue_path)
 
 
 def catalogue_as_of(
     spark: SparkSession, source_dir: str, at: dt.datetime | str = DEFAULT_AS_OF_TIME
 ) -> DataFrame:
+    """The catalogue as it stood at time ``at``: the snapshot with changes up to then applied."""
     return merged_catalogue(spark, source_dir, until=at)
 
 
 def feed_redelivery_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The change feed with one row per delivery sequence number."""
     return changes.dedup_feed(tables.catalogue_feed(spark, source_dir))
 
 
@@ -572,10 +605,12 @@ def catalogue_quarantine(
 
 
 def feed_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC delivery day: deliveries, late deliveries (over a day) and the largest lag in hours."""
     return changes.late_changes_by_day(tables.catalogue_feed(spark, source_dir))
 
 
 def feed_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price history per game from the feed, with each change's difference from the previous price."""
     return changes.price_history(tables.catalogue_feed(spark, source_dir))
 
 
@@ -583,20 +618,24 @@ def feed_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User reviews with one row per review id."""
     return reviews.dedup_reviews(tables.user_reviews(spark, source_dir))
 
 
 def review_counts_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each game's stored recommendation count against the recommending reviews received."""
     return reviews.counts_reconcile(tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir))
 
 
 def review_engagement_by_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews, share recommended and mean hours for free against paid games."""
     return reviews.engagement_by_price_model(
         tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir)
     )
 
 
 def review_share_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and share recommended per vocabulary genre of the reviewed game."""
     return reviews.share_by_genre(
         tables.games_raw(spark, source_dir),
         tables.user_reviews(spark, source_dir),
@@ -605,22 +644,27 @@ def review_share_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_reviewers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct reviewers per game (exact by default; a sketch on request)."""
     return reviews.distinct_reviewers(tables.user_reviews(spark, source_dir))
 
 
 def review_hours_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of hours played, free against paid games."""
     return reviews.hours_quantiles(tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir))
 
 
 def review_monthly_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and share recommended per UTC month, with the change from the previous month."""
     return reviews.monthly_sentiment(tables.user_reviews(spark, source_dir))
 
 
 def top_reviewed_games_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most reviewed games of each UTC month."""
     return reviews.top_games_per_month(tables.user_reviews(spark, source_dir))
 
 
 def review_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games with reviews that the catalogue does not list."""
     return reviews.orphans(tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir))
 
 
@@ -634,12 +678,15 @@ def developer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews and share recommended per UTC month and review language."""
     return reviews.language_mix(tables.user_reviews(spark, source_dir))
 
 
 def genre_release_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Releases and mean price per vocabulary genre and release year."""
     return reports.genre_release_trend(standard(spark, source_dir), tables.genre_list(spark, source_dir))
 
 
 def price_band_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games per platform combination and price band, one column per band."""
     return reports.price_band_by_platform(standard(spark, source_dir))

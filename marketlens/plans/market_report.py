@@ -44,6 +44,7 @@ def stack_ranked(name: str, df: DataFrame, label: str, value: str) -> DataFrame:
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stack DataFrames with the same columns, matched by name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

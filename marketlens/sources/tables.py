@@ -28,6 +28,7 @@ SCHEMAS = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
