@@ -61,4 +61,5 @@ def catalogue_feed_stream_upsert(
     stream = read_stream(spark, source_dir, pattern, FEED_SCHEMA, files_per_batch)
     query = start_feed_merge(stream, f"{work}/winners", f"{work}/checkpoint")
     query.awaitTermination()
-    return apply_changes(tables.games_raw(spark, source_dir).distinct(), logged_winners(spark, f"{work}/winners"))
+    raw = tables.games_raw(spark, source_dir)
+    return apply_changes(raw.distinct(), logged_winners(spark, f"{work}/winners"), raw.select("game_id"))
