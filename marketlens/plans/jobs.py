@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -491,13 +492,18 @@ def price_model_select(
     holdout = model.split_side(test_percent=25, salt="validation")
     fit_part = train.where(~holdout).persist()
     valid_part = train.where(holdout).persist()
-    results = []
+
+    def score(cand: model.Candidate) -> tuple[str, float | None, PipelineModel]:
+        fitted = model.build_pipeline(cand.regressor, list(cand.features), cand.tokens).fit(fit_part)
+        scored = fitted.transform(valid_part).select(F.col("label").alias("price"), "prediction")
+        return cand.name, model.r2_score(scored, "price", "prediction").first()["r2"], fitted
+
     try:
-        for cand in model.candidates(seed):
-            fitted = model.build_pipeline(cand.regressor, list(cand.features), cand.tokens).fit(fit_part)
-            scored = fitted.transform(valid_part).select(F.col("label").alias("price"), "prediction")
-            r2 = model.r2_score(scored, "price", "prediction").first()["r2"]
-            results.append((cand.name, r2, fitted))
+        # Candidates are independent: fit them concurrently, as MLlib's own
+        # tuning does with its ``parallelism`` option, so small fits share the cluster.
+        cands = model.candidates(seed)
+        with ThreadPoolExecutor(max_workers=len(cands)) as pool:
+            results = list(pool.map(score, cands))
     finally:
         fit_part.unpersist()
         valid_part.unpersist()
