@@ -540,17 +540,30 @@ def daily_refresh_retrain(
     """
     out = output_dir or scratch_path(spark, "nightly")
     raw = tables.games_raw(spark, source_dir)
-    refresh_export(spark, raw, f"{out}/export", as_of)
     games = stored(catalogue.standard_catalogue(raw, as_of), "games_standard")
-    fitted, train, test = model.fit(games, model.gbt(seed))
-    fitted.write().overwrite().save(f"{out}/model")
-    scored = fitted.transform(test).select(F.col("label").alias("price"), "prediction")
-    r2 = model.r2_score(scored, "price", "prediction").first()["r2"]
-    rows = [("export", f"{out}/export", csv.read_csv(spark, f"{out}/export", TRANSFORMED_SCHEMA).count(), None)]
-    rows.append(("model", f"{out}/model", train.count(), r2))
-    for name, table in kpi_tables(games, tables.genre_list(spark, source_dir)).items():
+
+    def export() -> tuple:
+        refresh_export(spark, raw, f"{out}/export", as_of)
+        return ("export", f"{out}/export", csv.read_csv(spark, f"{out}/export", TRANSFORMED_SCHEMA).count(), None)
+
+    def retrain() -> tuple:
+        fitted, train, test = model.fit(games, model.gbt(seed))
+        fitted.write().overwrite().save(f"{out}/model")
+        scored = fitted.transform(test).select(F.col("label").alias("price"), "prediction")
+        r2 = model.r2_score(scored, "price", "prediction").first()["r2"]
+        return ("model", f"{out}/model", train.count(), r2)
+
+    def kpi(name: str, table: DataFrame) -> tuple:
         table.write.mode("overwrite").parquet(f"{out}/kpi/{name}")
-        rows.append((name, f"{out}/kpi/{name}", spark.read.parquet(f"{out}/kpi/{name}").count(), None))
+        return (name, f"{out}/kpi/{name}", spark.read.parquet(f"{out}/kpi/{name}").count(), None)
+
+    # The outputs are independent once the transformed catalogue is stored;
+    # submitting them from several threads lets their small jobs run side by side.
+    kpi_items = list(kpi_tables(games, tables.genre_list(spark, source_dir)).items())
+    with ThreadPoolExecutor(max_workers=2 + len(kpi_items)) as pool:
+        futures = [pool.submit(export), pool.submit(retrain)]
+        futures += [pool.submit(kpi, name, table) for name, table in kpi_items]
+        rows = [f.result() for f in futures]
     return spark.createDataFrame(rows, "output string, location string, rows bigint, r2_test double")
 
 
