@@ -64,7 +64,7 @@ def feature_frame(games: DataFrame, labelled_only: bool = True) -> DataFrame:
     return rows.select(*cols)
 
 
-def build_pipeline(
+def build_estimator(
     regressor, features: list[str] | None = None, tokens: list[str] | tuple[str, ...] = ()
 ) -> Pipeline:
     """Optional token vectorizers, the feature assembler and the given regressor."""
@@ -148,7 +148,7 @@ def fit(games: DataFrame, regressor=None, test_percent: int = 20) -> tuple[Pipel
     train = feats.where(~test_flag).persist()
     test = feats.where(test_flag)
     try:
-        model = build_pipeline(regressor or gbt()).fit(train)
+        model = build_estimator(regressor or gbt()).fit(train)
     finally:
         train.unpersist()
     return model, feats.where(~test_flag), test

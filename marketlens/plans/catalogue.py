@@ -1,4 +1,4 @@
-"""The two catalogue cleaning pipelines.
+"""The two catalogue cleaning rule sets as lazy plans.
 
 ``standard`` is the transform job's rule set and the default: it feeds the
 market reports, the SQL reports and the dashboard. ``refresh`` is the daily
@@ -11,7 +11,7 @@ export's rule set. They differ in five places:
 - dates: standard reads only 'Mon d, yyyy', refresh also ISO and 'Mon yyyy';
 - age: standard is unrounded days/365, refresh rounds to 2 decimals.
 
-Each pipeline is one lazy plan over the raw table: the highest price is a
+Each rule set is one lazy plan over the raw table: the highest price is a
 scalar subquery, so a run reads the source twice (once for the maximum)
 and shuffles nothing.
 """

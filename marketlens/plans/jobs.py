@@ -494,7 +494,7 @@ def price_model_select(
     valid_part = train.where(holdout).persist()
 
     def score(cand: model.Candidate) -> tuple[str, float | None, PipelineModel]:
-        fitted = model.build_pipeline(cand.regressor, list(cand.features), cand.tokens).fit(fit_part)
+        fitted = model.build_estimator(cand.regressor, list(cand.features), cand.tokens).fit(fit_part)
         scored = fitted.transform(valid_part).select(F.col("label").alias("price"), "prediction")
         return cand.name, model.r2_score(scored, "price", "prediction").first()["r2"], fitted
 
