@@ -10,6 +10,7 @@ checkpoint folder. Results are lazy unless a job must write first.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens import functions as fn
 from marketlens.operators import changes, kpis, model, profiling, reports, reviews
+from marketlens.operators.cleaning import drop_incomplete
 from marketlens.plans import catalogue
 from marketlens.plans.market_report import dataframe_reports, sql_reports
 from marketlens.schema import FILL_VALUES, REQUIRED_COLUMNS, TRANSFORMED_SCHEMA
@@ -165,8 +167,6 @@ def null_profile_after_cleaning(spark: SparkSession, source_dir: str) -> DataFra
 
 def imputed_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing categorical values the fills replace, over rows passing the required-column filter."""
-    from marketlens.operators.cleaning import drop_incomplete
-
     kept = drop_incomplete(tables.games_raw(spark, source_dir), REQUIRED_COLUMNS)
     return profiling.fill_counts(kept, FILL_VALUES)
 
@@ -438,8 +438,6 @@ def regression_r2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_path_for(spark: SparkSession, source_dir: str, name: str = "price_model") -> str:
     """Where the price model trained on ``source_dir`` is kept, under the shared folder."""
-    import hashlib
-
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/marketlens/models/{name}-{tag}"
 
