@@ -60,3 +60,20 @@ def test_r2_formula(spark):
     assert abs(got.r2 - (1 - 0.75 / 2.0)) < 1e-12
     same = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "price double, prediction double")
     assert model.r2_score(same, "price", "prediction").first().r2 is None
+
+
+def test_repeated_rows_get_equal_predictions(spark, odd_dir, workdir):
+    path = os.path.join(workdir, "m")
+    jobs.price_model_train(spark, odd_dir, path)
+    games = jobs.standard(spark, odd_dir).withColumn("_row", F.monotonically_increasing_id())
+    from marketlens.operators import model as m
+    from pyspark.ml import PipelineModel
+
+    scored = m.predict(PipelineModel.load(path), games)
+    assert scored.count() == games.count()
+    key = [c for c in jobs.standard(spark, odd_dir).columns]
+    repeated = jobs.standard(spark, odd_dir).groupBy(*key).count().where("count > 1")
+    assert repeated.count() > 0
+    per_game = m.predict(PipelineModel.load(path), jobs.standard(spark, odd_dir).join(repeated, key, "left_semi"))
+    spread = per_game.groupBy("game_id", "price").agg(F.countDistinct("prediction").alias("n"))
+    assert spread.where("n > 1").count() == 0

@@ -114,3 +114,14 @@ def test_feed_stream_rerun_without_new_files_changes_nothing(spark, sf001, workd
     again = sorted(feed_stream.catalogue_feed_stream_upsert(spark, src, work).collect(), key=str)
     assert first == again
     assert len([d for d in os.listdir(os.path.join(work, "winners")) if d.startswith("batch_id=")]) == 1
+
+
+def test_bounded_dedup_agrees_on_ordered_input(spark, sf001, workdir):
+    src = os.path.join(workdir, "src")
+    os.makedirs(src)
+    files = split_into_files(spark, tables.user_reviews(spark, sf001), workdir, "user_reviews", 3)
+    for f in files:
+        os.symlink(f, os.path.join(src, os.path.basename(f)))
+    got = review_stream.review_stream_dedup(spark, src, os.path.join(workdir, "s"), 1, "35 days")
+    expected = jobs.review_dedup(spark, sf001)
+    assert_same_rows(got, expected.columns, expected.collect())
