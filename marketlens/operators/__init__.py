@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, profiling, reports, KPIs, change feed, reviews, skew-safe helpers, price model."""

@@ -1,0 +1 @@
+"""Table sources and CSV sinks and readers."""
