@@ -25,15 +25,26 @@ from marketlens.sources import tables
 from marketlens.streaming.common import batch_log_writer, read_batch_log, read_stream
 
 
-def start_feed_merge(changes: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming winner selection over a stream of feed rows."""
+def start_feed_merge(
+    changes: DataFrame,
+    log_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Start the streaming winner selection over a stream of feed rows.
+
+    By default the query catches up on every available file and stops (a
+    scheduled run); with ``available_now=False`` it keeps running, one
+    micro-batch every ``interval``.
+    """
     winners = latest_changes(valid_changes(changes))
     writer = (
         winners.writeStream.outputMode("update")
         .foreachBatch(batch_log_writer(log_path))
         .option("checkpointLocation", checkpoint_path)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

@@ -35,23 +35,37 @@ def deduplicated(reviews: DataFrame, late_tolerance: str | None = None) -> DataF
     return reviews.dropDuplicates(["review_id"])
 
 
+def _trigger(writer, available_now: bool, interval: str):
+    """Catch up on everything available and stop, or keep running every ``interval``."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
 def start_review_ingest(
-    reviews: DataFrame, table_path: str, checkpoint_path: str, late_tolerance: str | None = None
+    reviews: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    late_tolerance: str | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Append each review once to the Parquet table at ``table_path``."""
-    return (
+    writer = (
         deduplicated(reviews, late_tolerance)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
     )
+    return _trigger(writer, available_now, interval).start()
 
 
 def start_daily_counts(
-    reviews: DataFrame, log_path: str, checkpoint_path: str, late_tolerance: str | None = None
+    reviews: DataFrame,
+    log_path: str,
+    checkpoint_path: str,
+    late_tolerance: str | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Keep reviews and recommended reviews per game and UTC posting day, updated per micro-batch."""
     unique = deduplicated(reviews, late_tolerance)
@@ -65,13 +79,12 @@ def start_daily_counts(
     counts = grouped.agg(
         F.count("*").alias("reviews"), F.count_if(F.col("is_recommended")).alias("recommended")
     ).select("game_id", date.alias("review_date"), "reviews", "recommended")
-    return (
+    writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(batch_log_writer(log_path))
         .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
     )
+    return _trigger(writer, available_now, interval).start()
 
 
 def current_daily_counts(spark: SparkSession, log_path: str) -> DataFrame:

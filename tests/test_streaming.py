@@ -125,3 +125,18 @@ def test_bounded_dedup_agrees_on_ordered_input(spark, sf001, workdir):
     got = review_stream.review_stream_dedup(spark, src, os.path.join(workdir, "s"), 1, "35 days")
     expected = jobs.review_dedup(spark, sf001)
     assert_same_rows(got, expected.columns, expected.collect())
+
+
+def test_continuous_trigger_processes_and_stops(spark, sf001, workdir):
+    from marketlens.streaming.common import read_stream
+
+    stream = read_stream(spark, sf001, "user_reviews*.parquet", REVIEW_SCHEMA)
+    query = review_stream.start_review_ingest(
+        stream, os.path.join(workdir, "t"), os.path.join(workdir, "c"), available_now=False, interval="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.schema(REVIEW_SCHEMA).parquet(os.path.join(workdir, "t"))
+    assert got.count() == jobs.review_dedup(spark, sf001).count()
