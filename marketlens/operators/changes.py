@@ -142,17 +142,21 @@ def late_changes_by_day(feed: DataFrame, late_hours: float = 24.0) -> DataFrame:
     )
 
 
-def price_history(feed: DataFrame, bucket_hours: float = 24.0) -> DataFrame:
+def price_history(feed: DataFrame, bucket_hours: float | None = None, partitions: int | None = None) -> DataFrame:
     """Each upsert with a price, with the game's previous such price and the difference.
 
     Deletes and unpriced upserts are skipped and do not reset a history. A
-    game's history is split into ``bucket_hours`` segments of ``changed_at``
-    (see ``previous_in_group``), so a game that changes often spans many tasks.
+    game's history is split into ordered segments (see ``previous_in_group``):
+    by default ranges of a range partitioning, so a game that changes often
+    spans many tasks however its changes cluster in time; with
+    ``bucket_hours``, segments of that length of ``changed_at`` instead.
     """
     priced = dedup_feed(feed).where((change_kind() == UPSERT) & F.col("price").isNotNull())
     rows = priced.select("game_id", "seq", "changed_at", "price")
-    bucket = F.floor(F.unix_micros("changed_at") / F.lit(bucket_hours * 3_600_000_000))
-    with_prev = previous_in_group(rows, "game_id", ["changed_at", "seq"], "price", "previous_price", bucket)
+    bucket = None
+    if bucket_hours:
+        bucket = F.floor(F.unix_micros("changed_at") / F.lit(bucket_hours * 3_600_000_000))
+    with_prev = previous_in_group(rows, "game_id", ["changed_at", "seq"], "price", "previous_price", bucket, partitions)
     return with_prev.select(
         "game_id",
         "seq",

@@ -3,7 +3,8 @@
 A ``Window.partitionBy(key)`` puts every row of a key into one task, and a
 join shuffled on a hot key does the same. These operators split hot keys
 instead: into ordered segments with boundary fix-ups, or by salting. Both
-split deterministically, so a retried task sees the same split.
+split deterministically (sampled range bounds are checkpointed first), so a
+retried task sees the same split.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import shared_dir
+
 
 def previous_in_group(
     df: DataFrame,
@@ -20,21 +23,33 @@ def previous_in_group(
     order: Sequence[str],
     value: str,
     out: str,
-    bucket: Column,
+    bucket: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = the ``value`` of the preceding row of the same ``key`` in ``order``.
 
     Equivalent to ``lag(value).over(Window.partitionBy(key).orderBy(*order))``
-    without gathering a whole key into one task. ``bucket`` is a
-    deterministic, order-preserving function of the ordering columns (for
-    example the day of a timestamp); it splits each key into consecutive
-    segments ``(key, bucket)``. The lag is taken inside each segment, and a
+    without gathering a whole key into one task. Each key is split into
+    consecutive segments; the lag is taken inside each segment, and a
     segment's first row takes the last value of the key's previous non-empty
-    segment. The fix-up table has one row per segment, so a key's work is
-    bounded by its rows per bucket, not its rows overall. ``order`` must
+    segment, from a fix-up table with one row per segment. ``order`` must
     identify rows within a key.
+
+    Segments are either ``(key, bucket)`` for a deterministic, order-preserving
+    ``bucket`` expression (for example the day of a timestamp), or, by
+    default, the ranges of a range partitioning on ``(key, *order)`` into
+    ``partitions`` parts, which splits any key, even one whose rows share a
+    timestamp. Range bounds are sampled, so the segmented rows are written
+    once to the session's checkpoint folder (a reliable checkpoint) and every
+    later step reads the same split, also after a lost executor.
     """
-    seg = df.withColumn("_bucket", bucket)
+    if bucket is not None:
+        seg = df.withColumn("_bucket", bucket)
+    else:
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions") or 200)
+        shared_dir(df.sparkSession)
+        ranged = df.repartitionByRange(n, key, *order).withColumn("_bucket", F.spark_partition_id())
+        seg = ranged.checkpoint(eager=True)
     within = Window.partitionBy(key, "_bucket").orderBy(*order)
     lagged = seg.withColumn(out, F.lag(value).over(within)).withColumn(
         "_first", F.row_number().over(within) == 1

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.skew import previous_in_group, salted_join
 
 
-def test_previous_in_group_equals_window_lag(spark):
+@pytest.mark.parametrize("segments", ["ranges", "buckets"])
+def test_previous_in_group_equals_window_lag(spark, segments):
     rng = random.Random(3)
     # Key 1 is hot: two thirds of the rows. Values include nulls.
     rows = [(1 if rng.random() < 0.66 else rng.randint(2, 40), i, rng.randint(0, 10_000), rng.choice([None, 1.5, 2.0, 7.25]))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, seq long, t long, v double")
-    got = previous_in_group(df, "k", ["t", "seq"], "v", "prev", F.floor(F.col("t") / 500))
+    bucket = F.floor(F.col("t") / 500) if segments == "buckets" else None
+    got = previous_in_group(df, "k", ["t", "seq"], "v", "prev", bucket, partitions=8)
     brute = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t", "seq")))
     a = sorted(tuple(r) for r in got.select("k", "seq", "prev").collect())
     b = sorted(tuple(r) for r in brute.select("k", "seq", "prev").collect())
@@ -47,3 +51,13 @@ def test_export_sort_spreads_a_popular_price(spark):
         spark.conf.set(key, before)
     assert len(sizes) > 1
     assert max(r["count"] for r in sizes) < 2000
+
+
+def test_range_segments_split_a_key_whose_rows_share_one_timestamp(spark):
+    # Every row of key 1 has the same time: only the sequence number orders them.
+    rows = [(1, i, 0, float(i)) for i in range(2000)] + [(2, i, 5, 1.0) for i in range(10)]
+    df = spark.createDataFrame(rows, "k long, seq long, t long, v double")
+    got = previous_in_group(df, "k", ["t", "seq"], "v", "prev", partitions=8)
+    by_seq = {(r.k, r.seq): r.prev for r in got.collect()}
+    assert by_seq[(1, 0)] is None and by_seq[(2, 0)] is None
+    assert all(by_seq[(1, i)] == float(i - 1) for i in range(1, 2000))
