@@ -117,9 +117,14 @@ def refresh_catalogue(raw: DataFrame, as_of: AsOf = None) -> DataFrame:
 def by_price_descending(df: DataFrame) -> DataFrame:
     """Export order: price descending, nulls last.
 
-    Order among equal prices is free, so rows are further ordered by game and
-    name: the range-partitioned sort can then split a popular price (free
-    games are a fifth of the catalogue) across many tasks instead of sending
-    every row with that price to one.
+    Order among equal prices is free, so rows are further ordered by game,
+    name and finally a row identity: the range-partitioned sort can then split
+    a popular price (free games are a fifth of the catalogue), and even many
+    copies of one row, across tasks instead of sending them all to one.
     """
-    return df.orderBy(F.col("price").desc_nulls_last(), F.col("game_id").asc(), F.col("name").asc())
+    return df.orderBy(
+        F.col("price").desc_nulls_last(),
+        F.col("game_id").asc(),
+        F.col("name").asc(),
+        F.monotonically_increasing_id().asc(),
+    )

@@ -61,3 +61,22 @@ def test_range_segments_split_a_key_whose_rows_share_one_timestamp(spark):
     by_seq = {(r.k, r.seq): r.prev for r in got.collect()}
     assert by_seq[(1, 0)] is None and by_seq[(2, 0)] is None
     assert all(by_seq[(1, i)] == float(i - 1) for i in range(1, 2000))
+
+
+def test_export_sort_spreads_copies_of_one_row(spark):
+    from marketlens.plans.catalogue import by_price_descending
+
+    # A third of the rows are copies of one row.
+    rows = [(7, "same", 4.99)] * 2000 + [(i, f"g{i}", float(i % 97)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "game_id long, name string, price double").repartition(8)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = by_price_descending(df)
+        sizes = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        prices = [r.price for r in out.collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert max(r["count"] for r in sizes) < 2000
+    assert prices == sorted(prices, reverse=True) and len(prices) == 6000
