@@ -47,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(available_jobs()))
     parser.add_argument("source_dir", help="folder holding games_raw, user_reviews, catalogue_feed, genre_list")
     parser.add_argument("--as-of", dest="as_of", help="reference date (yyyy-MM-dd) for jobs that take one")
+    parser.add_argument(
+        "--review-table", dest="review_table", help="a stored one-row-per-review table for the review reports"
+    )
     parser.add_argument("--out", help="write the result as Parquet here, replacing what is there")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit, e.g. local[8]")
@@ -58,8 +61,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     job = available_jobs()[args.job]
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(job).parameters:
+    params = inspect.signature(job).parameters
+    if args.as_of and "as_of" in params:
         kwargs["as_of"] = args.as_of
+    if args.review_table and "review_table" in params:
+        kwargs["review_table"] = args.review_table
     result = job(spark, args.source_dir, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -1,7 +1,9 @@
 """Reports from user reviews, the largest table.
 
 Reviews are de-duplicated by ``review_id`` (a repeated id is a redelivery),
-which shuffles on a near-uniform key. One game can hold a tenth or more of
+which shuffles on a near-uniform key; every report takes ``unique=True`` to
+skip that shuffle when its input is already one row per review (for example
+the table the review stream maintains). One game can hold a tenth or more of
 all reviews, so per-game work is pre-aggregated map-side to one row per
 game before it meets the catalogue; the only row-level join to the
 catalogue (for quantiles) is salted.
@@ -21,6 +23,11 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
+def _unique(reviews: DataFrame, unique: bool) -> DataFrame:
+    """``reviews`` with one row per review; no shuffle when the caller says it already has that."""
+    return reviews if unique else dedup_reviews(reviews)
+
+
 def valid_hours(hours: Column | str = "hours") -> Column:
     """Hours played when they are known: non-null and not negative (-1 marks missing)."""
     h = F.col(hours) if isinstance(hours, str) else hours
@@ -45,13 +52,13 @@ def reviews_per_game(reviews: DataFrame) -> DataFrame:
     )
 
 
-def counts_reconcile(games: DataFrame, reviews: DataFrame) -> DataFrame:
+def counts_reconcile(games: DataFrame, reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Each game's stored recommendation count against the recommending reviews received."""
     catalogue = games.groupBy("game_id").agg(
         F.max(F.col("recommendations").cast("long")).alias("catalogue_recommendations"),
         F.lit(True).alias("in_catalogue"),
     )
-    received = dedup_reviews(reviews).groupBy("game_id").agg(
+    received = _unique(reviews, unique).groupBy("game_id").agg(
         F.count("*").alias("reviews"), F.count_if(F.col("is_recommended")).alias("recommended")
     )
     joined = catalogue.join(received, "game_id", "full")
@@ -65,9 +72,9 @@ def counts_reconcile(games: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def engagement_by_price_model(games: DataFrame, reviews: DataFrame) -> DataFrame:
+def engagement_by_price_model(games: DataFrame, reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Reviews, share recommended and mean valid hours for free against paid games."""
-    per_game = reviews_per_game(dedup_reviews(reviews))
+    per_game = reviews_per_game(_unique(reviews, unique))
     attrs = game_attributes(games, {"price": F.col("price")})
     joined = per_game.join(attrs, "game_id").withColumn("is_free", fn.free_flag("price"))
     return joined.groupBy("is_free").agg(
@@ -77,9 +84,9 @@ def engagement_by_price_model(games: DataFrame, reviews: DataFrame) -> DataFrame
     )
 
 
-def share_by_genre(games: DataFrame, reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def share_by_genre(games: DataFrame, reviews: DataFrame, vocabulary: DataFrame, unique: bool = False) -> DataFrame:
     """Reviews and share recommended per vocabulary genre; a review counts once per genre of its game."""
-    per_game = dedup_reviews(reviews).groupBy("game_id").agg(
+    per_game = _unique(reviews, unique).groupBy("game_id").agg(
         F.count("*").alias("reviews"), F.count_if(F.col("is_recommended")).alias("recommended")
     )
     attrs = game_attributes(games, {"genres": F.col("genres")})
@@ -119,14 +126,16 @@ def distinct_reviewers(reviews: DataFrame, rsd: float | None = None) -> DataFram
     )
 
 
-def hours_quantiles(games: DataFrame, reviews: DataFrame, accuracy: int = 10_000, buckets: int = 16) -> DataFrame:
+def hours_quantiles(
+    games: DataFrame, reviews: DataFrame, accuracy: int = 10_000, buckets: int = 16, unique: bool = False
+) -> DataFrame:
     """Approximate median and 90th percentile of valid hours, free against paid games.
 
     The per-review join to the catalogue is salted by ``review_id`` so a hot
     game's reviews spread over ``buckets`` tasks; quantile sketches merge
     map-side.
     """
-    rows = dedup_reviews(reviews).select("review_id", "game_id", valid_hours().alias("hours")).where(
+    rows = _unique(reviews, unique).select("review_id", "game_id", valid_hours().alias("hours")).where(
         F.col("hours").isNotNull()
     )
     attrs = game_attributes(games, {"price": F.col("price")}).select("game_id", fn.free_flag("price").alias("is_free"))
@@ -137,9 +146,9 @@ def hours_quantiles(games: DataFrame, reviews: DataFrame, accuracy: int = 10_000
     )
 
 
-def monthly_sentiment(reviews: DataFrame) -> DataFrame:
+def monthly_sentiment(reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Reviews and share recommended per UTC month, with the change from the previous month with reviews."""
-    monthly = dedup_reviews(reviews).groupBy(fn.utc_month("posted_at").alias("month")).agg(
+    monthly = _unique(reviews, unique).groupBy(fn.utc_month("posted_at").alias("month")).agg(
         F.count("*").alias("reviews"), F.count_if(F.col("is_recommended")).alias("_rec")
     )
     share = (F.col("_rec") / F.col("reviews")).alias("recommended_share")
@@ -151,14 +160,14 @@ def monthly_sentiment(reviews: DataFrame) -> DataFrame:
     )
 
 
-def top_games_per_month(reviews: DataFrame, k: int = 10) -> DataFrame:
+def top_games_per_month(reviews: DataFrame, k: int = 10, unique: bool = False) -> DataFrame:
     """The ``k`` most reviewed games of each UTC month, ties by game_id.
 
     Counts are pre-aggregated per (month, game); the rank filter lets Spark
     keep only the top rows of each month inside every task before the
     window shuffle.
     """
-    counts = dedup_reviews(reviews).groupBy(fn.utc_month("posted_at").alias("month"), "game_id").agg(
+    counts = _unique(reviews, unique).groupBy(fn.utc_month("posted_at").alias("month"), "game_id").agg(
         F.count("*").alias("reviews")
     )
     w = Window.partitionBy("month").orderBy(F.col("reviews").desc(), F.col("game_id").asc())
@@ -169,9 +178,9 @@ def top_games_per_month(reviews: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def orphans(games: DataFrame, reviews: DataFrame) -> DataFrame:
+def orphans(games: DataFrame, reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Games with reviews but missing from the catalogue: reviews, first and last posting time."""
-    per_game = dedup_reviews(reviews).groupBy("game_id").agg(
+    per_game = _unique(reviews, unique).groupBy("game_id").agg(
         F.count("*").alias("reviews"),
         F.min("posted_at").alias("first_posted"),
         F.max("posted_at").alias("last_posted"),
@@ -179,13 +188,13 @@ def orphans(games: DataFrame, reviews: DataFrame) -> DataFrame:
     return per_game.join(games.select("game_id"), "game_id", "left_anti")
 
 
-def language_mix(reviews: DataFrame) -> DataFrame:
+def language_mix(reviews: DataFrame, unique: bool = False) -> DataFrame:
     """Per UTC month and review language: reviews, share recommended, and share of the month's reviews.
 
     Counts aggregate map-side per (month, language); the month totals come
     from a window over those aggregated rows, partitioned by month.
     """
-    counts = dedup_reviews(reviews).groupBy(fn.utc_month("posted_at").alias("month"), "language").agg(
+    counts = _unique(reviews, unique).groupBy(fn.utc_month("posted_at").alias("month"), "language").agg(
         F.count("*").alias("reviews"), F.count_if(F.col("is_recommended")).alias("_rec")
     )
     month_total = F.sum("reviews").over(Window.partitionBy("month"))

@@ -23,7 +23,7 @@ from marketlens.operators import changes, kpis, model, profiling, reports, revie
 from marketlens.operators.cleaning import drop_incomplete
 from marketlens.plans import catalogue
 from marketlens.plans.market_report import dataframe_reports, sql_reports
-from marketlens.schema import FILL_VALUES, REQUIRED_COLUMNS, TRANSFORMED_SCHEMA
+from marketlens.schema import FILL_VALUES, REQUIRED_COLUMNS, REVIEW_SCHEMA, TRANSFORMED_SCHEMA
 from marketlens.session import scratch_path, shared_dir
 from marketlens.sources import csv, tables
 
@@ -639,52 +639,60 @@ def review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.dedup_reviews(tables.user_reviews(spark, source_dir))
 
 
-def review_counts_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+def _reviews(spark: SparkSession, source_dir: str, review_table: str | None) -> tuple[DataFrame, bool]:
+    """The raw reviews, or a stored table with one row per review (and no de-duplication needed)."""
+    if review_table:
+        return spark.read.schema(REVIEW_SCHEMA).parquet(review_table), True
+    return tables.user_reviews(spark, source_dir), False
+
+
+def review_counts_reconcile(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Each game's stored recommendation count against the recommending reviews received."""
-    return reviews.counts_reconcile(tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir))
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return reviews.counts_reconcile(tables.games_raw(spark, source_dir), rv, unique)
 
 
-def review_engagement_by_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_engagement_by_price_model(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Reviews, share recommended and mean hours for free against paid games."""
-    return reviews.engagement_by_price_model(
-        tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir)
-    )
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return reviews.engagement_by_price_model(tables.games_raw(spark, source_dir), rv, unique)
 
 
-def review_share_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_share_by_genre(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Reviews and share recommended per vocabulary genre of the reviewed game."""
+    rv, unique = _reviews(spark, source_dir, review_table)
     return reviews.share_by_genre(
-        tables.games_raw(spark, source_dir),
-        tables.user_reviews(spark, source_dir),
-        tables.genre_list(spark, source_dir),
+        tables.games_raw(spark, source_dir), rv, tables.genre_list(spark, source_dir), unique
     )
 
 
-def distinct_reviewers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def distinct_reviewers_approx(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Distinct reviewers per game (exact by default; a sketch on request)."""
-    return reviews.distinct_reviewers(tables.user_reviews(spark, source_dir))
+    return reviews.distinct_reviewers(_reviews(spark, source_dir, review_table)[0])
 
 
-def review_hours_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_hours_quantiles_approx(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of hours played, free against paid games."""
-    return reviews.hours_quantiles(tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir))
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return reviews.hours_quantiles(tables.games_raw(spark, source_dir), rv, unique=unique)
 
 
-def review_monthly_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_monthly_sentiment(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Reviews and share recommended per UTC month, with the change from the previous month."""
-    return reviews.monthly_sentiment(tables.user_reviews(spark, source_dir))
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return reviews.monthly_sentiment(rv, unique)
 
 
-def top_reviewed_games_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_reviewed_games_monthly(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """The ten most reviewed games of each UTC month."""
-    return reviews.top_games_per_month(tables.user_reviews(spark, source_dir))
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return reviews.top_games_per_month(rv, unique=unique)
 
 
-def review_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_orphans(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Games with reviews that the catalogue does not list."""
-    return reviews.orphans(tables.games_raw(spark, source_dir), tables.user_reviews(spark, source_dir))
-
-
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return reviews.orphans(tables.games_raw(spark, source_dir), rv, unique)
 
 def developer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Games, mean price, share of games and reviews received per studio of the transformed catalogue."""
@@ -694,9 +702,10 @@ def developer_market_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.developer_share(standard(spark, source_dir), per_game)
 
 
-def review_language_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def review_language_mix(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
     """Reviews and share recommended per UTC month and review language."""
-    return reviews.language_mix(tables.user_reviews(spark, source_dir))
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return reviews.language_mix(rv, unique)
 
 
 def genre_release_trend(spark: SparkSession, source_dir: str) -> DataFrame:
