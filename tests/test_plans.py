@@ -66,3 +66,27 @@ def test_top_k_per_month_limits_before_the_shuffle(spark, sf001):
     text = plan(jobs.top_reviewed_games_monthly(spark, sf001))
     tree = text[: text.index("\n\n")]
     assert tree.count("WindowGroupLimit") == 2, tree
+
+
+# Jobs that build a lazy plan without writing or training first.
+PAIRLESS_JOBS = [
+    "avg_price_by_tier", "games_by_tier", "releases_by_month", "top_ages_by_achievements", "free_vs_paid_ratings",
+    "avg_price_by_genre", "top_genres_by_price", "top_recommended", "monthly_price_change", "top_categories",
+    "top_categories_merged", "platform_counts", "top_engagement", "recommendations_by_dlc", "category_tokens",
+    "games_with_genre", "unlisted_genre_tokens", "market_summary", "free_vs_paid_uplift", "platform_share",
+    "games_by_price_category", "release_seasonality", "regression_r2", "null_profile", "null_profile_after_cleaning",
+    "imputed_value_counts", "price_summary", "top_priced_games", "max_price_row", "duplicate_rows",
+    "duplicate_row_count", "duplicate_name_count", "release_date_parse", "quarantined_rows", "profile_disagreements",
+    "merged_catalogue", "catalogue_as_of", "feed_redelivery_dedup", "feed_late_changes", "feed_price_changes",
+    "review_dedup", "review_counts_reconcile", "review_engagement_by_price_model", "review_share_by_genre",
+    "distinct_reviewers_approx", "review_hours_quantiles_approx", "review_monthly_sentiment",
+    "top_reviewed_games_monthly", "review_orphans", "review_language_mix", "developer_market_share",
+    "genre_release_trend", "price_band_by_platform",
+]
+
+
+@pytest.mark.parametrize("name", PAIRLESS_JOBS)
+def test_no_cartesian_or_nested_loop_joins(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    for node in ["CartesianProduct", "BroadcastNestedLoopJoin", "CartesianProductExec"]:
+        assert node not in text, (name, node)
