@@ -4,8 +4,8 @@
     spark-submit --py-files marketlens.zip marketlens/cli.py catalogue_refresh_daily \
         s3a://bucket/marketplace --out s3a://bucket/out/refresh
 
-``--out`` writes the result as Parquet (replacing what is there); without it
-the first ``--show`` rows are printed. ``--as-of`` is passed to jobs that take
+``--out`` writes the result as Parquet (refusing an existing path unless
+``--replace`` is given); without it the first ``--show`` rows are printed. ``--as-of`` is passed to jobs that take
 a reference date.
 """
 
@@ -50,7 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--review-table", dest="review_table", help="a stored one-row-per-review table for the review reports"
     )
-    parser.add_argument("--out", help="write the result as Parquet here, replacing what is there")
+    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--replace", action="store_true", help="replace an existing result at --out")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master when not launched by spark-submit, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["review_table"] = args.review_table
     result = job(spark, args.source_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -26,3 +26,14 @@ def test_cli_passes_the_reference_date(spark, sf001, workdir):
     cli.main(["top_ages_by_achievements", sf001, "--as-of", "2025-01-01", "--out", out])
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     assert got == sorted(map(tuple, jobs.top_ages_by_achievements(spark, sf001, "2025-01-01").collect()))
+
+
+def test_cli_refuses_to_replace_without_asking(spark, sf001, workdir):
+    import pytest
+    from pyspark.sql.utils import AnalysisException
+
+    out = os.path.join(workdir, "tiers")
+    cli.main(["avg_price_by_tier", sf001, "--out", out])
+    with pytest.raises(AnalysisException):
+        cli.main(["avg_price_by_tier", sf001, "--out", out])
+    assert cli.main(["avg_price_by_tier", sf001, "--out", out, "--replace"]) == 0
