@@ -24,7 +24,7 @@ def split_into_files(spark, df, folder, prefix, parts):
         path = os.path.join(folder, f"{prefix}-{p:03d}.parquet")
         spark.createDataFrame(chunk, df.schema).coalesce(1).write.parquet(path + ".dir")
         part = [f for f in os.listdir(path + ".dir") if f.endswith(".parquet")][0]
-        os.rename(os.path.join(path + ".dir", part), path)
+        os.symlink(os.path.join(path + ".dir", part), path)
         paths.append(path)
     return paths
 
