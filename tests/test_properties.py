@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -84,3 +86,27 @@ def test_reports_do_not_depend_on_partitioning(spark, sf001):
         a = sorted(map(tuple, reports.avg_price_by_genre(base, vocab).collect()), key=str)
         b = sorted(map(tuple, reports.avg_price_by_genre(shuffled, vocab).collect()), key=str)
         assert [x[0] for x in a] == [y[0] for y in b]
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.text(max_size=20), min_size=1, max_size=30),
+    st.lists(st.dates(min_value=dt.date(1970, 1, 1), max_value=dt.date(2030, 12, 31)), min_size=1, max_size=30),
+)
+def test_date_parsers_never_fail_and_read_their_formats(spark, texts, dates):
+    rows = [(t,) for t in texts]
+    rows += [(f"{MONTHS[d.month - 1]} {d.day}, {d.year}",) for d in dates]
+    rows += [(f"{d.year}-{d.month}-{d.day}",) for d in dates]
+    rows += [(f"{MONTHS[d.month - 1]} {d.year}",) for d in dates]
+    df = spark.createDataFrame(rows, "t string")
+    out = df.select(
+        "t", fn.parse_release_date_standard("t").alias("s"), fn.parse_release_date_refresh("t").alias("r")
+    ).collect()
+    got = {row.t: (row.s, row.r) for row in out}
+    for d in dates:
+        assert got[f"{MONTHS[d.month - 1]} {d.day}, {d.year}"] == (d, d)
+        assert got[f"{d.year}-{d.month}-{d.day}"][1] == d
+        assert got[f"{MONTHS[d.month - 1]} {d.year}"][1] == d.replace(day=1)
