@@ -253,7 +253,7 @@ REGRESSION_R2 = standard(
 )
 
 TRANSFORMED_TABLE = standard("SELECT * FROM s")
-REFRESH_EXPORT = with_ctes("SELECT * FROM r ORDER BY price DESC NULLS LAST", CLEANED, REFRESH)
+REFRESH_EXPORT = with_ctes("SELECT * FROM r ORDER BY price DESC NULLS LAST, game_id, name", CLEANED, REFRESH)
 
 NULL_PROFILE = _null_profile("games_raw", _RAW_NAMES)
 NULL_PROFILE_AFTER_CLEANING = _null_profile("cleaned", CLEAN_COLUMNS, (CLEANED,))
@@ -341,7 +341,7 @@ MARKET_SUMMARY_CURRENT = with_ctes(
     raw="merged",
 )
 DAILY_REFRESH_INCREMENTAL = with_ctes(
-    "SELECT * FROM r ORDER BY price DESC NULLS LAST", _MERGED_ALL, CLEANED, REFRESH, raw="merged"
+    "SELECT * FROM r ORDER BY price DESC NULLS LAST, game_id, name", _MERGED_ALL, CLEANED, REFRESH, raw="merged"
 )
 FEED_REDELIVERY_DEDUP = "SELECT * FROM catalogue_feed QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1"
 FEED_CHANGE_VALIDATION = (
