@@ -233,7 +233,8 @@ FREE_VS_PAID_UPLIFT = standard(
 PLATFORM_SHARE = standard(
     "SELECT Platforms, GameCount, GameCount / sum(GameCount) OVER () AS share, "
     "CASE WHEN Platforms = 'Other' THEN 'none' WHEN Platforms LIKE '%,%' THEN 'cross-platform' ELSE 'exclusive' END "
-    f"AS kind FROM (SELECT {_PLATFORM} AS Platforms, CAST(count(*) AS BIGINT) AS GameCount FROM s GROUP BY 1)"
+    f"AS kind FROM (SELECT {_PLATFORM} AS Platforms, CAST(count(*) AS BIGINT) AS GameCount FROM s GROUP BY 1) "
+    "ORDER BY GameCount DESC, Platforms ASC"
 )
 GAMES_BY_PRICE_CATEGORY = standard(
     "SELECT price_category, games, games / sum(games) OVER () AS share FROM "
