@@ -65,3 +65,12 @@ def assert_same_rows(spark_df, expected_names: list[str], expected_rows: list[tu
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     for g, e in zip(got, exp):
         assert all(_close(a, b) for a, b in zip(g, e)), f"row differs:\n got {g}\n exp {e}"
+
+
+def assert_same_order(spark_df, expected_rows: list[tuple]) -> None:
+    """Same rows in the same order, doubles equal to 1e-9."""
+    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    exp = [tuple(_norm(v) for v in r) for r in expected_rows]
+    assert len(got) == len(exp)
+    for i, (g, e) in enumerate(zip(got, exp)):
+        assert all(_close(a, b) for a, b in zip(g, e)), f"row {i} differs:\n got {g}\n exp {e}"

@@ -34,3 +34,20 @@ def test_matches_duckdb_sf001(spark, sf001, name):
 def test_matches_duckdb_odd(spark, odd_dir, name):
     names, rows = duckdb_rows(odd_dir, duckdb_sql.all_queries()[name])
     assert_same_rows(job(name)(spark, odd_dir), names, rows)
+
+
+def _ends_ordered(sql: str) -> bool:
+    """True when the statement's outermost query ends with ORDER BY (not one inside a window or subquery)."""
+    text = sql.rstrip()
+    return text.rfind("ORDER BY") > text.rfind(")")
+
+
+ORDERED = sorted(n for n in NAMES if _ends_ordered(duckdb_sql.all_queries()[n]))
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_results_keep_their_order(spark, sf001, name):
+    from rowcompare import assert_same_order
+
+    _, rows = duckdb_rows(sf001, duckdb_sql.all_queries()[name])
+    assert_same_order(job(name)(spark, sf001), rows)
