@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from rowcompare import assert_same_rows, duckdb_rows
 
@@ -43,11 +45,24 @@ def _ends_ordered(sql: str) -> bool:
 
 
 ORDERED = sorted(n for n in NAMES if _ends_ordered(duckdb_sql.all_queries()[n]))
+# Exports whose order is defined only up to these columns.
+SORT_KEYS = {
+    "catalogue_refresh_daily": ["price", "game_id", "name"],
+    "daily_refresh_incremental": ["price", "game_id", "name"],
+}
 
 
 @pytest.mark.parametrize("name", ORDERED)
-def test_ordered_results_keep_their_order(spark, sf001, name):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ordered_results_keep_their_order(spark, sf001, name, scale):
     from rowcompare import assert_same_order
 
-    _, rows = duckdb_rows(sf001, duckdb_sql.all_queries()[name])
-    assert_same_order(job(name)(spark, sf001), rows)
+    source = os.path.join(os.path.dirname(sf001), scale)
+    names, rows = duckdb_rows(source, duckdb_sql.all_queries()[name])
+    result = job(name)(spark, source)
+    keys = SORT_KEYS.get(name)
+    if keys:
+        # Order among rows equal on every sort key is open: compare the keys' order.
+        result = result.select(*keys)
+        rows = [tuple(r[names.index(k)] for k in keys) for r in rows]
+    assert_same_order(result, rows)
