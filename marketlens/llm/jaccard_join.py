@@ -9,10 +9,11 @@ position and suffix then leave few pairs, whose sets are compared once each.
 Texts with equal word sequences stand in the join as one *node*, identified by a
 64-bit hash of the sequence, and so do all steps up to the last one.
 
-Very common shingles (a text copied thousands of times, each copy edited a
-little) are not paired. They only say that their texts belong to one cluster. A
-cluster is compared in blocks of bounded size, so no task and no step holds or
-emits all pairs of a large group.
+Pairs that pass the filters join texts into clusters, and a cluster's sets are
+compared. Both for the filters of very common shingles (a text copied thousands
+of times, each copy edited a little) and in large clusters, that happens in
+blocks of bounded size, which report only what connects them. So no task and no
+step holds or emits all pairs of a large group.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from pyspark.sql import functions as F
 from marketlens.llm.components import connected_components, local_roots
 from marketlens.llm.textarrays import mixed, slices, words_of
 
-BUCKETS = 1 << 18  # of the frequency table
+BUCKETS = 1 << 16  # of the frequency table
 CLASSES = 64  # of the suffix filter
-PAIRED = 64  # texts that share a shingle are paired up to this number, clustered above
+PAIRED = 64  # texts that share a shingle are paired at once up to this number, in blocks above
+FILTERED = 2000  # texts of such a block
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 400_000
 
 
@@ -129,65 +131,108 @@ def _prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
     return source.mapInArrow(run, f"`{key}` {kind}, node long, size long, classes binary, prefix array<long>")
 
 
-def _pairs_of_shared(rows: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """From rows (shingle, node, size, place) sorted by shingle: pairs to compare, and links within clusters.
+def _may_link(size_a: np.ndarray, size_b: np.ndarray, rest_a: np.ndarray, rest_b: np.ndarray, percent: int) -> np.ndarray:
+    """Length and positional filter. The rests count a text's shingles from a shared one on.
 
-    Rows of one shingle may reach over several batches. Pairs pass the length
-    and the positional filter. ``sure`` marks links that stand for a cluster.
+    At most as many of them are shared as the shorter rest has.
     """
+    needed = -(-(size_a + size_b) * percent // (100 + percent))
+    return (100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)) & (np.minimum(rest_a, rest_b) >= needed)
 
-    def handle(block: pd.DataFrame) -> pd.DataFrame:
-        shingle, node, size, place = (block[c].to_numpy() for c in ("shingle", "node", "size", "place"))
-        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
-        counts = np.diff(np.append(starts, len(shingle)))
-        left, right, sure_left, sure_right = [], [], [], []
+
+def _pairs_of_shared(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """From rows (shingle, node, size, place) sorted by shingle: pairs of nodes that share one and may link.
+
+    Pairs have a null shingle. The rows of shingles that more than PAIRED texts
+    share are passed on: a is then the node, and b null.
+    """
+    columns = ["shingle", "a", "b", "size", "place"]
+
+    def passed_on(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.rename(columns={"node": "a"}).assign(b=None)[columns]
+
+    def paired(rows: pd.DataFrame, starts: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        node, size, place = (rows[c].to_numpy() for c in ("node", "size", "place"))
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for count in np.unique(counts[(counts > 1) & (counts <= PAIRED)]).tolist():
             a, b = np.triu_indices(count, 1)
             at = starts[counts == count][:, None]
             left.append((at + a).ravel())
             right.append((at + b).ravel())
-        for at, count in zip(starts[counts > PAIRED].tolist(), counts[counts > PAIRED].tolist()):
-            sure_left.append(np.full(count - 1, at))
-            sure_right.append(np.arange(at + 1, at + count))
-        x, y = (np.concatenate(s) if s else np.zeros(0, np.int64) for s in (left, right))
-        # Of two texts' shingles from a shared one on, at most as many are shared as the shorter rest has.
-        needed = -(-(size[x] + size[y]) * percent // (100 + percent))
-        possible = np.minimum(size[x] - place[x], size[y] - place[y])
-        similar = 100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y])
-        good = similar & (possible >= needed) & (node[x] != node[y])
-        hx, hy = (np.concatenate(s) if s else np.zeros(0, np.int64) for s in (sure_left, sure_right))
-        a, b = np.append(node[x[good]], node[hx]), np.append(node[y[good]], node[hy])
-        sure = np.append(np.zeros(good.sum(), bool), np.ones(len(hx), bool))
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "sure": sure}).query("a != b").drop_duplicates()
-
-    kept: pd.DataFrame | None = None
-    for batch in rows:
-        block = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-        last = block["shingle"].iloc[-1] if len(block) else None
-        begin = int(np.searchsorted(block["shingle"].to_numpy(), last)) if len(block) else 0
-        if begin:
-            yield handle(block.iloc[:begin])
-        kept = block.iloc[begin:]
-        if len(kept) > 200_000:  # one very common shingle: link what is there and go on from its first text
-            yield handle(kept)
-            kept = kept.iloc[:1]
-    if kept is not None and len(kept):
-        yield handle(kept)
+        x, y = np.concatenate(left), np.concatenate(right)
+        good = _may_link(size[x], size[y], size[x] - place[x], size[y] - place[y], percent) & (node[x] != node[y])
+        a, b = node[x[good]], node[y[good]]
+        pairs = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+        return pairs.assign(shingle=None, size=None, place=None)[columns]
+
+    held: pd.DataFrame | None = None  # the last shingle's rows so far, PAIRED at most
+    common: int | None = None  # the last shingle, if it has more
+    for rows in batches:
+        if common is not None:
+            more = rows["shingle"] == common
+            yield passed_on(rows[more])
+            rows = rows[~more]
+        if held is not None:
+            rows = pd.concat([held, rows], ignore_index=True)
+        if not len(rows):
+            continue
+        shingle = rows["shingle"].to_numpy()
+        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        counts = np.diff(np.append(starts, len(shingle)))
+        many = counts > PAIRED
+        yield passed_on(rows[np.repeat(many, counts)])
+        held, common = (None, int(shingle[-1])) if many[-1] else (rows.iloc[starts[-1] :], None)
+        yield paired(rows, starts[:-1], counts[:-1])
+    if held is not None:
+        yield paired(held, np.zeros(1, np.int64), np.array([len(held)]))
+
+
+def _counts_by_class(packed: pd.Series) -> np.ndarray:
+    return np.stack([np.frombuffer(v, np.uint16 if len(v) == 2 * CLASSES else np.int32) for v in packed]).astype(np.int32)
 
 
 def _passes_suffix_filter(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """Drop pairs whose shingles differ too much in number in some classes to share enough of them."""
     for rows in batches:
         if len(rows):
-            widths = [np.uint16 if len(v) == 2 * CLASSES else np.int32 for v in rows["classes_a"]]
-            a = np.stack([np.frombuffer(v, w) for v, w in zip(rows["classes_a"], widths)]).astype(np.int64)
-            widths = [np.uint16 if len(v) == 2 * CLASSES else np.int32 for v in rows["classes_b"]]
-            b = np.stack([np.frombuffer(v, w) for v, w in zip(rows["classes_b"], widths)]).astype(np.int64)
+            a, b = _counts_by_class(rows["classes_a"]), _counts_by_class(rows["classes_b"])
             shared = np.minimum(a, b).sum(axis=1)
             rows = rows[100 * shared >= percent * (a.sum(axis=1) + b.sum(axis=1) - shared)]
         yield rows[["a", "b"]]
 
 
+def _connected_by_filters(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that connect all texts of a block pair between which all filters leave a way."""
+    group = group.sort_values("size", ignore_index=True)
+    node, size, block = (group[c].to_numpy() for c in ("node", "size", "block"))
+    rest, classes = size - group["place"].to_numpy(), _counts_by_class(group["classes"])
+    across = block.min() != block.max()
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    longest = np.searchsorted(size, size * 100 // percent, "right")
+    for i in range(len(node)):
+        j = np.arange(i + 1, longest[i])
+        j = j[_may_link(size[i], size[j], rest[i], rest[j], percent) & ((block[j] != block[i]) | (not across))]
+        shared = np.minimum(classes[i], classes[j]).sum(axis=1)
+        j = j[100 * shared >= percent * (size[i] + size[j] - shared)]
+        left.append(np.full(len(j), i))
+        right.append(j)
+    roots = local_roots(len(node), np.concatenate(left), np.concatenate(right))
+    joined = np.flatnonzero(roots != np.arange(len(node)))
+    return pd.DataFrame({"a": node[joined], "b": node[roots[joined]]})
+
+
+def _in_blocks(members: DataFrame, blocks: DataFrame, group: str) -> DataFrame:
+    """Give each member of a group a block, and repeat it for each pair (low, high) of its group's blocks."""
+    return (
+        members.join(blocks, group)
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("blocks", "other")
+    )
+
+
 def linked_in_block(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (i, j) of sets that link, by exact comparison.
 
@@ -221,18 +266,26 @@ def _clusters(prefixes: DataFrame, percent: int) -> DataFrame:
     rows = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "shingle")).select("shingle", "node", "size", "place")
     found = (
         rows.repartition("shingle")
-        .sortWithinPartitions("shingle", "node")
-        .mapInPandas(lambda batches: _pairs_of_shared(batches, percent), "a long, b long, sure boolean")
+        .sortWithinPartitions("shingle")
+        .mapInPandas(lambda batches: _pairs_of_shared(batches, percent), "shingle long, a long, b long, size long, place int")
         .distinct()
         .checkpoint()
     )
     paired = (
-        found.filter(~F.col("sure"))
+        found.filter("shingle is null")
         .join(nodes.select(F.col("node").alias("a"), F.col("classes").alias("classes_a")), "a")
         .join(nodes.select(F.col("node").alias("b"), F.col("classes").alias("classes_b")), "b")
         .mapInPandas(lambda batches: _passes_suffix_filter(batches, percent), "a long, b long")
     )
-    return connected_components(paired.union(found.filter("sure").select("a", "b"))).withColumnRenamed("component", "cluster")
+    common = found.filter("shingle is not null").select("shingle", F.col("a").alias("node"), "place")
+    blocks = common.groupBy("shingle").agg(F.ceil(F.count("*") / FILTERED).cast("int").alias("blocks"))
+    connected = (
+        _in_blocks(common, blocks, "shingle")
+        .join(nodes, "node")
+        .groupBy("shingle", "low", "high")
+        .applyInPandas(lambda group: _connected_by_filters(group, percent), "a long, b long")
+    )
+    return connected_components(paired.union(connected)).withColumnRenamed("component", "cluster")
 
 
 def components(
@@ -257,16 +310,15 @@ def components(
     blocks = members.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    placed = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    texts = docs.select(F.col(key), F.col(text).alias("text")).join(placed.select(key, "node", "cluster", "block", "blocks"), key)
+    texts = docs.select(F.col(key), F.col(text).alias("text")).join(members.select(key, "node", "cluster"), key)
     flat = np.zeros(BUCKETS, dtype=np.int64)  # any order will do here
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), words, flat)
             packed = [sets.shingles[a:b].tobytes() for a, b in zip(sets.first[:-1], sets.first[1:])]
-            names = ["node", "cluster", "block", "blocks"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(packed, pa.binary())], names=[*names, "shingles"])
+            columns = [batch.column("node"), batch.column("cluster"), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "cluster", "shingles"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
@@ -276,13 +328,9 @@ def components(
         joined = np.flatnonzero(roots != np.arange(len(nodes)))
         return pd.DataFrame({"a": nodes[joined], "b": nodes[roots[joined]]})
 
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    sets = texts.mapInArrow(sets_of, "node long, cluster long, shingles binary")
     links = (
-        texts.mapInArrow(sets_of, "node long, cluster long, block int, blocks int, shingles binary")
-        .withColumn("other", other)
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .select("cluster", "low", "high", "block", "node", "shingles")
+        _in_blocks(sets, blocks, "cluster")
         .groupBy("cluster", "low", "high")
         .applyInPandas(compare, "a long, b long")
     )
