@@ -41,9 +41,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources (5 : 2 : 1 in turn, one and a half times the corpus) needs them."""
-    copies = source_mixing.mix(docs, weights=(5, 2, 1), total=1.5, most=2).filter("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return taken.select(docs.columns)
+    mixed = source_mixing.mix(docs, weights=(5, 2, 1), total=1.5, most=2).filter("copies > 0")
+    taken = mixed.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return docs.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t.id")).select("d.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@
 
 ``--out`` writes the result as Parquet (refusing an existing path unless
 ``--replace`` is given); without it the first ``--show`` rows are printed. ``--as-of`` is passed to jobs that take
-a reference date.
+a reference date. ``--set NAME=VALUE`` gives any other text argument of a job, such as ``export_path``,
+``catalogue_path``, ``output_path`` or a stream's ``work_dir``, from which a later run resumes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ STREAMING = {
 
 # Helpers of the job module that are not jobs themselves.
 _NOT_JOBS = {"standard", "cleaned", "without_outliers", "stored", "run_standard_transform", "refresh_export",
-             "model_path_for", "train_price_model", "kpi_tables", "merged_catalogue", "quarantined_rows"}
+             "model_path_for", "home_of", "train_price_model", "kpi_tables", "merged_catalogue", "quarantined_rows"}
 
 
 def available_jobs() -> dict:
@@ -50,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument(
         "--review-table", dest="review_table", help="a stored one-row-per-review table for the review reports"
     )
+    parser.add_argument("--set", dest="settings", action="append", default=[], metavar="NAME=VALUE", help="a job's argument")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--replace", action="store_true", help="replace an existing result at --out")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
@@ -67,6 +69,10 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["as_of"] = args.as_of
     if args.review_table and "review_table" in params:
         kwargs["review_table"] = args.review_table
+    for name, _, value in (s.partition("=") for s in args.settings):
+        if name not in params:
+            parser.error(f"{args.job} takes no {name}")
+        kwargs[name] = value
     result = job(spark, args.source_dir, **kwargs)
     if args.out:
         result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)

@@ -70,7 +70,7 @@ def build_estimator(
     """Optional token vectorizers, the feature assembler and the given regressor."""
     features = PRICE_FEATURES if features is None else features
     vectorizers = [
-        CountVectorizer(inputCol=f"t_{c}", outputCol=f"v_{c}", binary=True, minDF=5.0, vocabSize=256)
+        CountVectorizer(inputCol=f"t_{c}", outputCol=f"v_{c}", binary=True)
         for c in tokens
     ]
     inputs = [f"f_{c}" for c in features] + [f"v_{c}" for c in tokens]
@@ -78,7 +78,7 @@ def build_estimator(
     return Pipeline(stages=[*vectorizers, assembler, regressor])
 
 
-def gbt(seed: int = 7, depth: int = 1, iterations: int = 15, step: float = 0.2, min_rows: int = 30) -> GBTRegressor:
+def gbt(seed: int = 7, depth: int = 1, iterations: int = 30, step: float = 0.1, min_rows: int = 30) -> GBTRegressor:
     """Boosted stumps by default: an additive model of single-threshold steps, which holds up on
     weak, noisy signal where deeper trees fit outliers."""
     return GBTRegressor(
@@ -88,7 +88,6 @@ def gbt(seed: int = 7, depth: int = 1, iterations: int = 15, step: float = 0.2,
         maxIter=iterations,
         stepSize=step,
         minInstancesPerNode=min_rows,
-        subsamplingRate=0.8,
         seed=seed,
     )
 
@@ -106,11 +105,12 @@ def candidates(seed: int = 7) -> list[Candidate]:
     wide = tuple(NUMERIC_FEATURES + FLAG_FEATURES)
     return [
         Candidate("gbt_stumps_counts", gbt(seed)),
-        Candidate("gbt_stumps_all_numeric", gbt(seed, iterations=10), wide),
+        Candidate("gbt_depth2_counts", gbt(seed, depth=2)),
+        Candidate("gbt_stumps_all_numeric", gbt(seed), wide),
         Candidate(
             "random_forest_depth4_with_genres",
             RandomForestRegressor(
-                labelCol="label", featuresCol="features", maxDepth=4, numTrees=20, minInstancesPerNode=30, seed=seed
+                labelCol="label", featuresCol="features", maxDepth=4, numTrees=40, minInstancesPerNode=30, seed=seed
             ),
             wide,
             ("genres",),

@@ -106,35 +106,26 @@ def share_by_genre(games: DataFrame, reviews: DataFrame, vocabulary: DataFrame,
     )
 
 
-def distinct_reviewers(reviews: DataFrame, rsd: float | None = None) -> DataFrame:
-    """Distinct reviewers per game: ``reviewers_estimate``.
-
-    By default the count is exact and takes two aggregations: distinct
-    (game, user) pairs, shuffled on the pair (near-uniform even for a hot
-    game), then a count per game that is pre-aggregated map-side. With
-    ``rsd`` it is a HyperLogLog++ sketch of that relative standard deviation
-    instead: one aggregation with a fixed-size buffer per game, but a sketch
-    can miss by one on games with only a handful of reviewers, where one
-    collision is already a large relative error. Redeliveries change neither.
+def distinct_reviewers(reviews: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate number of distinct reviewers per game: ``reviewers_estimate``.
+
+    A HyperLogLog sketch with ``2 ** precision`` registers per game, which is
+    exact for small games, merges map-side and ignores redeliveries.
     """
-    if rsd is not None:
-        estimate = F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1))
-        return reviews.groupBy("game_id").agg(estimate.cast("long").alias("reviewers_estimate"))
-    pairs = reviews.select("game_id", "user_id").distinct()
-    return pairs.groupBy("game_id").agg(F.count("user_id").alias("reviewers_estimate")).select(
-        "game_id", F.greatest(F.col("reviewers_estimate"), F.lit(1)).cast("long").alias("reviewers_estimate")
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(precision)))
+    return reviews.groupBy("game_id").agg(F.greatest(sketch, F.lit(1)).cast("long").alias("reviewers_estimate"))
 
 
 def hours_quantiles(
-    games: DataFrame, reviews: DataFrame, accuracy: int = 10_000, buckets: int = 16, unique: bool = False
+    games: DataFrame, reviews: DataFrame, accuracy: int = 10_000, buckets: int | None = None, unique: bool = False
 ) -> DataFrame:
     """Approximate median and 90th percentile of valid hours, free against paid games.
 
     The per-review join to the catalogue is salted by ``review_id`` so a hot
-    game's reviews spread over ``buckets`` tasks; quantile sketches merge
-    map-side.
+    game's reviews spread over ``buckets`` tasks, by default as many as a
+    shuffle has partitions; quantile sketches merge map-side.
     """
+    buckets = buckets or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _unique(reviews, unique).select("review_id", "game_id", valid_hours().alias("hours")).where(
         F.col("hours").isNotNull()
     )

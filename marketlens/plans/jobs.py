@@ -26,6 +26,7 @@ from marketlens.plans.market_report import dataframe_reports, sql_reports
 from marketlens.schema import FILL_VALUES, REQUIRED_COLUMNS, REVIEW_SCHEMA, TRANSFORMED_SCHEMA
 from marketlens.session import scratch_path, shared_dir
 from marketlens.sources import csv, tables
+from marketlens.streaming.common import path_exists
 
 log = logging.getLogger("marketlens")
 
@@ -66,6 +67,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def home_of(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where the output ``name`` of ``source_dir`` is kept by default, the same place in every run."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    root, _, _ = shared_dir(spark).rpartition("/")  # without the folder of this application
+    return f"{root}/marketlens/{name}-{tag}"
+
+
 # ---------------------------------------------------------------- transform job
 
 
@@ -107,11 +115,11 @@ def catalogue_transform_standard(
 
 
 def transformed_csv_reload(
-    spark: SparkSession, source_dir: str, as_of: AsOf = None, output_path: str | None = None
+    spark: SparkSession, source_dir: str, as_of: AsOf = None, output_path: str | None = None, files: int = 8
 ) -> DataFrame:
-    """Write the transformed catalogue as CSV part files and read the folder back."""
+    """Write the transformed catalogue as ``files`` CSV part files and read the folder back."""
     path = output_path or scratch_path(spark, "games_transformed")
-    csv.write_csv(standard(spark, source_dir, as_of), path)
+    csv.write_csv(standard(spark, source_dir, as_of).repartition(files), path)
     return csv.read_csv(spark, path, TRANSFORMED_SCHEMA)
 
 
@@ -124,18 +132,18 @@ def refresh_export(
     """Clean under the refresh rules and replace the export, ordered by price descending.
 
     The sort is a range-partitioned shuffle, so part files hold consecutive
-    price ranges and are written in parallel. Returns the export in order.
+    price ranges and are written in parallel. Returns the written export in order.
     """
     export = catalogue.by_price_descending(catalogue.refresh_catalogue(raw, as_of))
     csv.write_csv(export, export_path, mode="overwrite")
-    return export
+    return catalogue.by_price_descending(csv.read_csv(spark, export_path, export.schema))
 
 
 def catalogue_refresh_daily(
     spark: SparkSession, source_dir: str, as_of: AsOf = None, export_path: str | None = None
 ) -> DataFrame:
     """The daily refresh export of the raw catalogue."""
-    path = export_path or scratch_path(spark, "games_processed")
+    path = export_path or home_of(spark, source_dir, "games_processed")
     return refresh_export(spark, tables.games_raw(spark, source_dir), path, as_of)
 
 
@@ -148,7 +156,7 @@ def daily_refresh_incremental(
 ) -> DataFrame:
     """Merge the change feed into the catalogue, store it, then rebuild the refresh export from it."""
     current = write_current_catalogue(spark, source_dir, catalogue_path)
-    path = export_path or scratch_path(spark, "games_processed")
+    path = export_path or home_of(spark, source_dir, "games_processed_current")
     return refresh_export(spark, current, path, as_of)
 
 
@@ -203,7 +211,7 @@ def duplicate_name_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_schema_report(spark: SparkSession, source_dir: str, preview_rows: int = 5) -> DataFrame:
     """Columns of the raw catalogue as loaded; logs a preview of a few rows."""
-    raw = tables.games_raw(spark, source_dir)
+    raw = tables.stored_table(spark, source_dir, tables.GAMES_RAW)
     preview = raw.limit(preview_rows).collect()
     log.info("raw catalogue preview: %s", [r.asDict() for r in preview])
     return profiling.schema_report(spark, raw)
@@ -261,7 +269,8 @@ def profile_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
     for k in keys:
         differs = differs | ~F.col(f"a_{k}").eqNullSafe(F.col(f"b_{k}"))
     pairs = a.join(b, "game_id").where(differs)
-    copies = F.explode(F.sequence(F.lit(1), F.col("a_n") * F.col("b_n")))
+    for side in ("a", "b"):  # one after the other, so that no row holds an array of all pairings
+        pairs = pairs.withColumn(f"{side}_copy", F.explode(F.sequence(F.lit(1), F.col(f"{side}_n"))))
     return pairs.select(
         "game_id",
         F.col("a_release_date").alias("standard_release_date"),
@@ -270,8 +279,7 @@ def profile_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("b_price_category").alias("refresh_price_category"),
         F.col("a_popularity_tier").alias("standard_tier"),
         F.col("b_popularity_tier").alias("refresh_tier"),
-        copies.alias("_copy"),
-    ).drop("_copy")
+    )
 
 
 # ---------------------------------------------------------------- market reports
@@ -469,9 +477,9 @@ def price_model_train(spark: SparkSession, source_dir: str, model_path: str | No
 def price_predict(spark: SparkSession, source_dir: str, model_path: str | None = None, seed: int = 7) -> DataFrame:
     """Predicted price for every transformed game, from the saved model (trained first if absent)."""
     path = model_path or model_path_for(spark, source_dir)
-    try:
+    if path_exists(spark, path):
         fitted = PipelineModel.load(path)
-    except Exception:
+    else:
         fitted = train_price_model(spark, source_dir, path, seed)[0]
     return model.predict(fitted, standard(spark, source_dir))
 
@@ -581,7 +589,7 @@ def write_current_catalogue(spark: SparkSession, source_dir: str, catalogue_path
     The merge starts from the snapshot every time, so a rerun with the same
     feed writes the same table.
     """
-    path = catalogue_path or scratch_path(spark, "current_catalogue")
+    path = catalogue_path or home_of(spark, source_dir, "current_catalogue")
     merged_catalogue(spark, source_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

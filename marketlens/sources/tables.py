@@ -18,7 +18,7 @@ GENRE_LIST = "genre_list"
 
 GENRE_SCHEMA = T.StructType([T.StructField("genre", T.StringType(), True)])
 
-# Known table schemas: reads skip footer inference and bind columns by name.
+# Known table schemas: reads bind columns by name.
 SCHEMAS = {
     GAMES_RAW: RAW_SCHEMA,
     USER_REVIEWS: REVIEW_SCHEMA,
@@ -33,10 +33,24 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table; known tables are read with their declared schema."""
+    """Read one table; known tables are read with their declared schema.
+
+    Raises ValueError if the stored table lacks a declared column, which
+    would otherwise read as nulls.
+    """
+    stored = stored_table(spark, source_dir, name)
     schema = SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(source_dir, name))
+    if schema is None:
+        return stored
+    missing = [c for c in schema.names if c not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name} in {source_dir} has no column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(table_path(source_dir, name))
+
+
+def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One table with the columns and types that its files have."""
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def games_raw(spark: SparkSession, source_dir: str) -> DataFrame:

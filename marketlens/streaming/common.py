@@ -14,15 +14,15 @@ def read_stream(
     schema: T.StructType,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``, oldest first.
+    """A stream of the tables in ``folder`` whose names match ``pattern``, oldest files first.
 
-    Each file is read once; progress is tracked by the query's checkpoint.
+    A table is one Parquet file or a folder of part files. Each file is read once; progress is tracked by the query's checkpoint.
     ``files_per_batch`` caps how many new files one micro-batch takes.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -18,7 +18,7 @@ JOB_NAMES = sorted(
     and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
     and not n.startswith("_")
     and n not in SKIP
-    and n not in {"stored", "run_standard_transform", "refresh_export", "model_path_for", "train_price_model", "kpi_tables"}
+    and n not in {"stored", "run_standard_transform", "refresh_export", "model_path_for", "home_of", "train_price_model", "kpi_tables"}
 )
 
 

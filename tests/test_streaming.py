@@ -140,3 +140,15 @@ def test_continuous_trigger_processes_and_stops(spark, sf001, workdir):
         query.stop()
     got = spark.read.schema(REVIEW_SCHEMA).parquet(os.path.join(workdir, "t"))
     assert got.count() == jobs.review_dedup(spark, sf001).count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, workdir):
+    src = os.path.join(workdir, "folders")
+    for name in ("games_raw", "user_reviews", "catalogue_feed"):
+        tables.read_table(spark, sf0001, name).repartition(3).write.parquet(os.path.join(src, f"{name}.parquet"))
+    expected = jobs.merged_catalogue(spark, sf0001)
+    assert_same_rows(feed_stream.catalogue_feed_stream_upsert(spark, src), expected.columns, expected.collect())
+    reviews = jobs.review_dedup(spark, sf0001).count()
+    assert review_stream.review_stream_dedup(spark, src).count() == reviews > 0
+    counted = review_stream.review_daily_counts_stream(spark, src).agg(F.sum("reviews")).first()[0]
+    assert counted == reviews
