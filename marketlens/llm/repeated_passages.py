@@ -6,8 +6,8 @@ smaller key, or before it in the same one) is covered, and covered bytes go.
 Equal strings are brought together by their *anchor*: the smallest hash among
 the shorter strings inside. Neighbouring strings mostly have one anchor, so a
 document falls into few *runs*. Where an anchor occurs twice in the corpus, its
-runs meet in one task. There, equal runs are settled at once, and the different
-ones are sorted by suffix. From their Burrows-Wheeler transform, breadth-first
+runs meet in one task. There, a run equal to an earlier one is covered at once.
+Where different ones remain, their texts are fetched and sorted by suffix. From their Burrows-Wheeler transform, breadth-first
 backward extension finds which suffixes have common prefixes of 1, 2, 3 ...
 bytes, and stops at ``length``: what is still together then is repeated.
 """
@@ -41,16 +41,17 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
-    """Runs of neighbouring strings with one anchor: text, anchor, start, count and twice.
+    """Runs of neighbouring strings with one anchor: text, anchor, content, start, count and twice.
 
     ``start`` is the place of a run's first string in its text, ``count`` the
-    number of strings, and ``twice`` tells that the anchor occurs again in the run.
+    number of strings, ``content`` a hash of all its bytes, and ``twice`` tells that the anchor occurs again in the run.
     """
     data, bounds = joined_bytes(texts)
     if len(data) <= length:
-        return {name: np.zeros(0, np.int64) for name in ("text", "anchor", "start", "count", "twice")}
+        return {name: np.zeros(0, np.int64) for name in ("text", "anchor", "content", "start", "count", "twice")}
     every = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(prefix_hashes(data), every, every + ANCHOR)
+    prefix = prefix_hashes(data)
+    hashes = span_hashes(prefix, every, every + ANCHOR)
     anchor = _window_minima(hashes, length - ANCHOR + 1)
     # Strings must end before the newline that follows their text.
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(anchor)]
@@ -65,26 +66,37 @@ def anchored_runs(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     kept = whole[first]
     first, ends, twice = first[kept], ends[kept], twice[kept]
     text = text_of[first]
-    return {"text": text, "anchor": anchor[first].view(np.int64), "start": first - bounds[text], "count": ends - first, "twice": twice}
+    return {
+        "text": text,
+        "anchor": anchor[first].view(np.int64),
+        "content": span_hashes(prefix, first, ends + length - 1).view(np.int64),
+        "start": first - bounds[text],
+        "count": ends - first,
+        "twice": twice,
+    }
 
 
 def _met_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of runs sorted by anchor, those whose anchor occurs more than once."""
-    held: pd.DataFrame | None = None  # the last run so far, if its anchor has occurred once
-    known: int | None = None  # the last anchor, if it has occurred more often
+    """Of runs sorted by anchor, key and start: the covered ones, and those to be compared.
+
+    A run equal to an earlier one is covered. The others are compared if their
+    anchor has several, or comes twice in one. Only these others wait for the
+    next batch, if they may go on there.
+    """
+    columns = ["key", "start", "count", "anchor", "twice", "covered"]
+    held: pd.DataFrame | None = None
     for rows in batches:
-        if held is not None:
-            rows = pd.concat([held, rows], ignore_index=True)
+        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
         if not len(rows):
             continue
-        anchor = rows["anchor"].to_numpy()
-        same = anchor[1:] == anchor[:-1]
-        again = np.append(False, same) | np.append(same, False) | rows["twice"].to_numpy(bool)
-        if known is not None:
-            again |= anchor == known
-        alone = not again[-1]
-        held, known = (rows.iloc[-1:], None) if alone else (None, int(anchor[-1]))
-        yield rows.loc[again, ["key", "anchor", "start", "count", "twice"]]
+        covered = rows.duplicated(["anchor", "content", "count"])
+        yield rows[covered].assign(covered=True)[columns]
+        rows = rows[~covered]
+        last = rows["anchor"] == rows["anchor"].iloc[-1]
+        held, rows = rows[last], rows[~last]
+        yield rows[rows.duplicated("anchor", keep=False) | rows["twice"]].assign(covered=False)[columns]
+    if held is not None:
+        yield held[(len(held) > 1) | held["twice"]].assign(covered=False)[columns]
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -156,43 +168,30 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarr
 
 
 def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Covered spans (key, low, high) from runs (anchor, key, start, twice, bytes) in that order.
+    """Covered spans (key, low, high) from different runs (anchor, key, start, bytes) in that order.
 
     A chunk ends between anchors. If one anchor's runs fill a chunk, those with
     a string not seen before go on to the next chunk, ahead of it.
     """
 
     def settle(rows: pa.Table) -> tuple[pa.RecordBatch, pa.Table]:
-        anchor, key, start = (rows.column(c).to_numpy() for c in ("anchor", "key", "start"))
-        content = rows.column("bytes").combine_chunks()
-        codes = content.dictionary_encode()
-        codes = (codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes).indices.to_numpy()
-        sizes = np.asarray(pc.binary_length(content)).astype(np.int64)
-        seen = np.ones(len(codes), dtype=bool)
-        seen[np.unique(codes, return_index=True)[1]] = False
-        fresh = np.flatnonzero(~seen)
-        _, which, times = np.unique(anchor[fresh], return_inverse=True, return_counts=True)
-        open_ = fresh[(times[which] > 1) | rows.column("twice").to_numpy()[fresh]]
-        spans = [(key[seen], start[seen], start[seen] + sizes[seen])]
-        novel = ~seen
-        if len(open_):
-            strings = pa.array([b.as_py() + b"\0" for b in content.take(pa.array(open_))], pa.large_binary())
-            _, offsets, raw = strings.buffers()
-            first = np.frombuffer(offsets, np.int64)[: len(open_) + 1]
-            # 0 ends the strings, so their own bytes move up by one where they can: 0xFF never occurs in UTF-8.
-            data = np.frombuffer(raw, np.uint8)[: first[-1]] + np.uint8(1)
-            data[first[1:] - 1] = 0
-            found = repeated_starts(data, np.repeat(first[1:] - 1, np.diff(first)), length)
-            if len(found):
-                opened = np.flatnonzero(np.append(True, np.diff(found) != 1))
-                low, high = found[opened], found[np.append(opened[1:], len(found)) - 1] + length
-                owner = np.searchsorted(first, low, "right") - 1
-                shift = start[open_[owner]] - first[owner]
-                spans.append((key[open_[owner]], low + shift, high + shift))
-                starts_covered = np.bincount(np.searchsorted(first, found, "right") - 1, minlength=len(open_))
-                novel[open_[starts_covered == sizes[open_] - length + 1]] = False
-        columns = [pa.array(np.concatenate(c)) for c in zip(*spans)]
-        return pa.RecordBatch.from_arrays(columns, names=["key", "low", "high"]), rows.filter(pa.array(novel))
+        key, start = (rows.column(c).to_numpy().astype(np.int64) for c in ("key", "start"))
+        strings = rows.column("bytes").combine_chunks().cast(pa.large_binary())
+        ended = pc.binary_join_element_wise(strings, pa.scalar(b"", pa.large_binary()), pa.scalar(b"\0", pa.large_binary()))
+        _, offsets, raw = ended.buffers()
+        first = np.frombuffer(offsets, np.int64)[ended.offset : ended.offset + len(ended) + 1]
+        # 0 ends the strings, so their own bytes move up by one; 0xFF never occurs in UTF-8.
+        data = np.frombuffer(raw, np.uint8)[first[0] : first[-1]] + np.uint8(1)
+        first = first - first[0]
+        data[first[1:] - 1] = 0
+        found = repeated_starts(data, np.repeat(first[1:] - 1, np.diff(first)), length)
+        opened = np.flatnonzero(np.append(True, np.diff(found) != 1))[: len(found)]
+        low, high = found[opened], found[np.append(opened[1:], len(found))[: len(opened)] - 1] + length
+        owner = np.searchsorted(first, low, "right") - 1
+        shift = start[owner] - first[owner]
+        repeated = np.bincount(np.searchsorted(first, found, "right") - 1, minlength=len(rows))
+        spans = pa.RecordBatch.from_arrays([pa.array(c) for c in (key[owner], low + shift, high + shift)], names=["key", "low", "high"])
+        return spans, rows.filter(pa.array(repeated < np.diff(first) - length))  # a run of n bytes has n + 1 - length strings
 
     waiting: list[pa.Table] = []
     held = 0
@@ -232,14 +231,23 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for batch in slices(batches, "text"):
             found = anchored_runs(batch.column("text"), length)
             keys = batch.column("key").take(pa.array(found.pop("text")))
-            types = {"anchor": pa.int64(), "start": pa.int32(), "count": pa.int32(), "twice": pa.bool_()}
+            types = {"anchor": pa.int64(), "content": pa.int64(), "start": pa.int32(), "count": pa.int32(), "twice": pa.bool_()}
             yield pa.RecordBatch.from_arrays([keys, *(pa.array(found[c].astype(t.to_pandas_dtype())) for c, t in types.items())], names=["key", *types])
 
     # Both joins below read the texts from this one shuffle.
     placed = source.repartition("key")
-    run = "key long, anchor long, start int, count int, twice boolean"
-    shared = source.mapInArrow(find, run).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_met_again, run)
-    by_text = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "count", "anchor", "twice"))).alias("runs"))
+    shared = (
+        source.mapInArrow(find, "key long, anchor long, content long, start int, count int, twice boolean")
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", "key", "start")
+        .mapInPandas(_met_again, "key long, start int, count int, anchor long, twice boolean, covered boolean")
+    )
+    by_text = shared.groupBy("key").agg(F.collect_list(F.struct("start", "count", "anchor", "covered")).alias("runs"))
+    compared = by_text.withColumn("runs", F.filter("runs", lambda r: ~r["covered"])).filter(F.size("runs") > 0)
+    equal = F.transform(
+        F.filter("runs", lambda r: r["covered"]),
+        lambda r: F.struct(r["start"].cast("long").alias("low"), (r["start"] + r["count"] + (length - 1)).cast("long").alias("high")),
+    )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -255,19 +263,21 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             offsets, content = pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(data[picked])
             strings = pa.BinaryArray.from_buffers(pa.binary(), len(low), [None, offsets, content])
             yield pa.RecordBatch.from_arrays(
-                [found.field("anchor"), batch.column("key").take(pa.array(text_of)), found.field("start"), found.field("twice"), strings],
-                names=["anchor", "key", "start", "twice", "bytes"],
+                [found.field("anchor"), batch.column("key").take(pa.array(text_of)), found.field("start"), strings],
+                names=["anchor", "key", "start", "bytes"],
             )
 
     spans = (
-        placed.join(by_text, "key")
+        placed.join(compared, "key")
         .select("key", "text", "runs")
-        .mapInArrow(cut_out, "anchor long, key long, start int, twice boolean, bytes binary")
+        .mapInArrow(cut_out, "anchor long, key long, start int, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "key", "start")
         .mapInArrow(lambda batches: _covered(batches, length), "key long, low long, high long")
     )
-    covered = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans"))
+    found = spans.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("found"))
+    no_spans = F.array().cast("array<struct<low:long,high:long>>")
+    covered = F.sort_array(F.concat(F.coalesce("equal", no_spans), F.coalesce("found", no_spans)))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -288,8 +298,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
-        placed.join(covered, "key", "left")
-        .select("key", "text", "spans")
+        placed.join(by_text.select("key", equal.alias("equal")), "key", "left")
+        .join(found, "key", "left")
+        .select("key", "text", covered.alias("spans"))
         .mapInArrow(keep, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("key", key)
     )
