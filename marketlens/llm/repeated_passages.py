@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.textarrays import joined_bytes, prefix_hashes, runs, slices, span_hashes
 
 ANCHOR = 32  # bytes of the strings that serve as anchors
-CHUNK_BYTES = 2 << 20  # of different runs that are sorted together
+CHUNK_BYTES = 256 << 10  # of different runs that are sorted together: what fits a processor's cache
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -153,14 +153,13 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarr
     byte = before[source]
     border = np.append(True, byte[1:] != byte[:-1])
     border[:ended] = True
-    apart = border.copy()
-    for _ in range(length - 1):
-        interval = np.cumsum(apart)[source]
-        longer = border.copy()
-        longer[1:] |= interval[1:] != interval[:-1]
-        if longer.all():
+    apart, interval = border.copy(), np.empty(len(data), dtype=np.int32)
+    for level in range(length - 1):
+        np.take(np.cumsum(apart, dtype=np.int32), source, out=interval, mode="clip")
+        np.not_equal(interval[1:], interval[:-1], out=apart[1:])
+        apart |= border
+        if level % 8 == 0 and apart.all():
             return np.zeros(0, dtype=np.int64)
-        apart = longer
     begins = np.flatnonzero(apart)
     earliest = np.minimum.reduceat(order, begins)
     sizes = np.diff(np.append(begins, len(order)))
