@@ -13,7 +13,9 @@ Pairs that pass the filters join texts into clusters, and a cluster's sets are
 compared. Both for the filters of very common shingles (a text copied thousands
 of times, each copy edited a little) and in large clusters, that happens in
 blocks of bounded size, which report only what connects them. So no task and no
-step holds or emits all pairs of a large group.
+step holds or emits all pairs of a large group. A large cluster is compared
+within its blocks first; between blocks, only texts outside its largest
+component so far are compared with the others.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components, local_roots
@@ -35,6 +37,8 @@ CLASSES = 64  # of the suffix filter
 PAIRED = 64  # texts that share a shingle are paired at once up to this number, in blocks above
 FILTERED = 2000  # texts of such a block
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 400_000
+HUBS = 16  # texts of a cluster, about, that are compared in each of its blocks
+PLACES = "array<struct<low:int,high:int>>"
 
 
 @dataclass
@@ -288,6 +292,58 @@ def _clusters(prefixes: DataFrame, percent: int) -> DataFrame:
     return connected_components(paired.union(connected)).withColumnRenamed("component", "cluster")
 
 
+def _blocks_for(size: str) -> Column:
+    """Blocks that a group of texts needs."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(size) / BLOCK_SHINGLES)).cast("int")
+
+
+def _within_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Place each text in one block of its cluster, and a few hubs in all of them.
+
+    The hubs tie the blocks' components together, so that a large group of near
+    copies mostly becomes one component here, at a cost in proportion to its size.
+    """
+    hubs = F.greatest(F.lit(1), F.least(F.lit(HUBS), F.floor(F.col("texts") / (4 * F.col("blocks")))))
+    is_hub = F.pmod(F.xxhash64("node", F.lit("hub")), F.col("texts")) < hubs
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return (
+        members.join(blocks, "cluster")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("places", F.transform(F.when(is_hub, every).otherwise(F.array("block")), lambda b: F.struct(b.alias("low"), b.alias("high"))))
+        .drop("size", "texts", "blocks")
+    )
+
+
+def _between_blocks(members: DataFrame, blocks: DataFrame, linked: DataFrame) -> DataFrame:
+    """Place the texts of clusters with several blocks so that every pair meets that may still join components.
+
+    These are the pairs with a text outside the cluster's largest component.
+    Such texts have the first blocks; the largest component's go only to those.
+    """
+    known = (
+        members.join(blocks.filter("blocks > 1"), "cluster")
+        .join(linked, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    largest = (
+        known.groupBy("cluster", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("cluster")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    )
+    known = known.join(largest, "cluster").withColumn("outside", F.col("component") != F.col("largest"))
+    outside = known.filter("outside").groupBy("cluster").agg(_blocks_for("size").alias("first"))
+    hashed = F.xxhash64("node")
+    block = F.when(F.col("outside"), F.pmod(hashed, F.col("first"))).otherwise(F.col("first") + F.pmod(hashed, F.col("blocks")))
+    others = F.sequence(F.lit(0), F.col("first") - 1 + F.when(F.col("outside"), F.col("blocks")).otherwise(0))
+    return (
+        known.join(outside, "cluster")
+        .withColumn("block", block.cast("int"))
+        .withColumn("places", F.transform(others, lambda o: F.struct(F.least("block", o).alias("low"), F.greatest("block", o).alias("high"))))
+        .select(*members.drop("size").columns, "block", "places")
+    )
+
+
 def components(
     docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -307,34 +363,42 @@ def components(
         .join(clusters, "node")
         .checkpoint()
     )
-    blocks = members.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    texts = docs.select(F.col(key), F.col(text).alias("text")).join(members.select(key, "node", "cluster"), key)
+    blocks = members.groupBy("cluster").agg(F.count("*").alias("texts"), _blocks_for("size").alias("blocks"))
     flat = np.zeros(BUCKETS, dtype=np.int64)  # any order will do here
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), words, flat)
             packed = [sets.shingles[a:b].tobytes() for a, b in zip(sets.first[:-1], sets.first[1:])]
-            columns = [batch.column("node"), batch.column("cluster"), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "cluster", "shingles"])
+            names = ["node", "cluster", "block", "places"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(packed, pa.binary())], names=[*names, "shingles"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-        a, b = linked_in_block(sets, group["block"].to_numpy(), percent)
+        across = (group["low"] != group["high"]) & (group["block"] == group["high"])
+        a, b = linked_in_block(sets, across.to_numpy().astype(np.int8), percent)
         nodes = group["node"].to_numpy()
         roots = local_roots(len(nodes), a, b)
         joined = np.flatnonzero(roots != np.arange(len(nodes)))
         return pd.DataFrame({"a": nodes[joined], "b": nodes[roots[joined]]})
 
-    sets = texts.mapInArrow(sets_of, "node long, cluster long, shingles binary")
-    links = (
-        _in_blocks(sets, blocks, "cluster")
-        .groupBy("cluster", "low", "high")
-        .applyInPandas(compare, "a long, b long")
-    )
-    named = prefixes.select(F.col(key), "size", "node").join(connected_components(links), "node", "left")
+    def links(placed: DataFrame) -> DataFrame:
+        """Links between the texts that meet in a place (low, high)."""
+        return (
+            docs.select(F.col(key), F.col(text).cast("string").alias("text"))
+            .join(placed, key)
+            .select("text", "node", "cluster", "block", "places")
+            .mapInArrow(sets_of, f"node long, cluster long, block int, places {PLACES}, shingles binary")
+            .select("node", "cluster", "block", "shingles", F.inline("places"))
+            .groupBy("cluster", "low", "high")
+            .applyInPandas(compare, "a long, b long")
+        )
+
+    linked = connected_components(links(_within_blocks(members, blocks)))
+    rest = _between_blocks(members, blocks, linked).checkpoint()
+    if not rest.isEmpty():
+        linked = connected_components(linked.toDF("a", "b").union(links(rest)))
+    named = prefixes.select(F.col(key), "size", "node").join(linked, "node", "left")
     labelled = named.select(key, "size", F.coalesce("component", "node").alias("label"))
     smallest = labelled.filter("label is not null").groupBy("label").agg(F.min(key).alias("component_id"))
     return labelled.join(smallest, "label", "left").select(

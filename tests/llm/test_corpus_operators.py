@@ -55,8 +55,9 @@ def find(parent, x):
     return x
 
 
-@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
-def test_jaccard_components(spark, size, percent):
+@pytest.mark.parametrize("size, percent, block_texts", [(4, 85, 1000), (5, 80, 1000), (4, 85, 7), (5, 70, 20)])
+def test_jaccard_components(spark, monkeypatch, size, percent, block_texts):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block_texts)
     texts = edited_texts()
     sets = []
     for text in texts:
