@@ -38,6 +38,7 @@ PAIRED = 64  # texts that share a shingle are paired at once up to this number,
 FILTERED = 2000  # texts of such a block
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 400_000
 HUBS = 16  # texts of a cluster, about, that are compared in each of its blocks
+SENT_KEYS = 4_000_000  # most keys, of 8 bytes each, that go to every executor
 PLACES = "array<struct<low:int,high:int>>"
 
 
@@ -384,9 +385,11 @@ def components(
 
     def links(placed: DataFrame) -> DataFrame:
         """Links between the texts that meet in a place (low, high)."""
+        texts = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
+        if placed.count() <= SENT_KEYS:  # spares the shuffle of all other texts
+            texts = texts.join(F.broadcast(placed.select(key)), key, "left_semi")
         return (
-            docs.select(F.col(key), F.col(text).cast("string").alias("text"))
-            .join(placed, key)
+            texts.join(placed, key)
             .select("text", "node", "cluster", "block", "places")
             .mapInArrow(sets_of, f"node long, cluster long, block int, places {PLACES}, shingles binary")
             .select("node", "cluster", "block", "shingles", F.inline("places"))
