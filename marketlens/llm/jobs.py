@@ -95,7 +95,7 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality rules on every document: the statistics, base_failed and kept."""
-    return quality_rules.judge(table(spark, source_dir, "documents"))
+    return quality_rules.judge(table(spark, source_dir, "documents"), language="lang")
 
 
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

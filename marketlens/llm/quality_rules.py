@@ -1,8 +1,8 @@
 """Quality rules: text statistics, and how well a public tokeniser's vocabulary fits a text.
 
 Ordinary text needs few tokens for its characters, few of them single bytes,
-and uses many different ones. What is ordinary differs between scripts, so the
-accepted bands come from the corpus itself, for each script.
+and uses many different ones. What is ordinary differs between languages, so the
+accepted bands come from the corpus itself, for each language or script.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.textarrays import joined_bytes, mixed, prefix_hashes, runs, slices, span_hashes, sums_by_text, words_of
@@ -30,6 +30,7 @@ SCRIPTS = {
     "indic": [0xE0],
     "kana_and_han": [*range(0xE3, 0xEA)],
     "hangul": [*range(0xEA, 0xEE)],
+    "other": [0xD5, *range(0xDC, 0xE0), 0xE1],
 }
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -84,7 +85,11 @@ def script_of(texts: pa.Array) -> list[str]:
     data, bounds = joined_bytes(texts)
     counts = np.stack([sums_by_text(np.isin(np.arange(256), lead)[data].astype(np.int64), bounds) for lead in SCRIPTS.values()])
     names = list(SCRIPTS)
-    return [names[k] if n else "none" for k, n in zip(counts.argmax(axis=0), counts.max(axis=0))]
+    found = [names[k] if n else "none" for k, n in zip(counts.argmax(axis=0), counts.max(axis=0))]
+    for at in np.flatnonzero(counts.max(axis=0) == 0):  # rare scripts share their first bytes with symbols
+        if any(map(str.isalpha, texts[at].as_py() or "")):
+            found[at] = "other"
+    return found
 
 
 def fertility(texts: pa.Array, tokenizer: sentencepiece.SentencePieceProcessor) -> dict[str, np.ndarray]:
@@ -116,16 +121,17 @@ def fertility(texts: pa.Array, tokenizer: sentencepiece.SentencePieceProcessor)
     }
 
 
-def measure(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def measure(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", language: str | None = None) -> DataFrame:
     """Statistics of every whole text.
 
     ``vocabulary`` is a sentencepiece model file that every executor has, such
     as one of the public models. Returns the key, ``n_words``, ``word_chars``
     (characters in words), ``n_symbols`` (``#*$%&|<>``), ``n_dup_lines`` (lines
     with a word that equal an earlier one), ``n_repeat_words`` (words in
-    three-word windows that occur again in the text), ``script`` and the
-    tokeniser's three measures. Null and empty texts have zeros and script
-    ``none``. Repeated rows are measured each; other columns are not read.
+    three-word windows that occur again in the text), ``script``, the
+    tokeniser's three measures, and ``language`` (null unless that column is
+    named). Null and empty texts have zeros and script ``none``. Repeated rows
+    are measured each; other columns are not read.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -136,45 +142,72 @@ def measure(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "
             found = statistics(texts) | fertility(texts, tokenizer)
             columns = [batch.column(0), *(pa.array(found[c].astype(np.int64)) for c in counts), pa.array(script_of(texts), pa.string())]
             yield pa.RecordBatch.from_arrays(
-                [*columns, *(pa.array(found[m].astype(float)) for m in MEASURES)], names=[key, *counts, "script", *MEASURES]
+                [*columns, *(pa.array(found[m].astype(float)) for m in MEASURES), batch.column("language")],
+                names=[key, *counts, "script", *MEASURES, "language"],
             )
 
-    source = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
+    spoken = F.col(language) if language else F.lit(None)
+    source = docs.select(F.col(key), F.col(text).cast("string").alias("text"), spoken.cast("string").alias("language"))
     kind = source.schema[0].dataType.simpleString()
-    schema = ", ".join([f"`{key}` {kind}", *(f"{c} long" for c in counts), "script string", *(f"{m} double" for m in MEASURES)])
+    schema = ", ".join([f"`{key}` {kind}", *(f"{c} long" for c in counts), "script string", *(f"{m} double" for m in MEASURES), "language string"])
     return source.mapInArrow(run, schema)
 
 
-def accepted_bands(measured: DataFrame, width: float = 8.0, least: tuple[float, ...] = (0.1, 0.01, 0.25)) -> DataFrame:
-    """For each script the accepted range of each measure: script, and low and high of each.
+def accepted_bands(measured: DataFrame, width: float = 3.0, least: tuple[float, ...] = (0.05, 0.08, 0.15)) -> DataFrame:
+    """Accepted ranges for scripts and for languages with 100 texts: group, slope, low and high of each measure.
 
     The range reaches ``width`` quartile distances (``least`` at least) to
     either side of the median of all texts that pass the basic rules.
+    Short texts have less entropy: ``slope`` times ``shortness`` is taken off first.
     """
+    passed = measured.filter(~F.col("base_failed") & (F.col("script") != "none"))
+    grouped = passed.withColumn("group", F.explode(F.array_distinct(F.array(_own_group(), "script"))))
+    slope = F.coalesce(F.regr_slope("token_entropy", "shortness"), F.lit(0.0))
+    slopes = grouped.groupBy("group").agg(F.count("*").alias("n"), slope.alias("slope"))
+    slopes = slopes.filter((F.col("n") >= 100) | F.col("group").isin(*SCRIPTS)).drop("n")
+    levelled = grouped.join(F.broadcast(slopes), "group").withColumn("token_entropy", _levelled("token_entropy"))
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias(m) for m in MEASURES]
-    by_script = measured.filter(~F.col("base_failed")).groupBy("script").agg(*quartiles)
     ranges = []
     for name, smallest in zip(MEASURES, least):
-        reach = width * F.greatest(F.col(name)[2] - F.col(name)[0], F.lit(smallest))
+        reach = F.greatest(width * (F.col(name)[2] - F.col(name)[0]), F.lit(smallest))
         ranges += [(F.col(name)[1] - reach).alias(f"{name}_low"), (F.col(name)[1] + reach).alias(f"{name}_high")]
-    return by_script.select("script", *ranges)
+    return levelled.groupBy("group", "slope").agg(*quartiles).select("group", "slope", *ranges)
 
 
-def judge(docs: DataFrame, vocabulary: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``measure`` with ``base_failed`` and ``kept``.
+def _own_group() -> Column:
+    return F.concat_ws(" ", "script", "language")
+
+
+def _levelled(name: str) -> Column:
+    return F.col(name) - F.col("slope") * F.col("shortness") if name == "token_entropy" else F.col(name)
+
+
+def judge(
+    docs: DataFrame, vocabulary: str | None = None, key: str = "doc_id", text: str = "text", language: str | None = None
+) -> DataFrame:
+    """``measure`` (but for the language) with ``base_failed`` and ``kept``.
 
     A text fails the basic rules with under 50 words, or with over half of
     them in repeated windows. The others are kept if all three measures lie in
-    the band of their script. ``vocabulary`` defaults to the file
+    the band of their language, if ``language`` names a column and the language
+    has enough texts, else of their script. Texts without letters have no band
+    and are not kept. ``vocabulary`` defaults to the file
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = measure(docs, vocabulary, key, text).withColumn("base_failed", failed).checkpoint()
+    # The entropy that a text lacks for being short goes with the root of 1 / tokens.
+    shortness = F.when(F.col("word_chars") > 0, F.sqrt(F.col("chars_per_token") / F.col("word_chars"))).otherwise(0.0)
+    measured = measure(docs, vocabulary, key, text, language).withColumns({"base_failed": failed, "shortness": shortness}).checkpoint()
+    bands = accepted_bands(measured).checkpoint()  # a few rows, used twice
+    own, script = (
+        F.broadcast(bands.select(F.col("group").alias(name), F.struct(*bands.columns[1:]).alias(f"{name}_band")))
+        for name in ("own", "script")
+    )
+    placed = measured.withColumn("own", _own_group()).join(own, "own", "left").join(script, "script", "left")
+    judged = placed.withColumn("band", F.coalesce("own_band", "script_band")).select(*measured.columns, "band.*")
     inside = F.lit(True)
     for name in MEASURES:
-        inside = inside & F.col(name).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
-    bands = F.broadcast(accepted_bands(measured))  # one row for each script
-    return measured.join(bands, "script", "left").select(
-        *measured.columns, F.coalesce(~F.col("base_failed") & inside, F.lit(False)).alias("kept")
-    )
+        inside = inside & _levelled(name).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+    kept = F.coalesce(~F.col("base_failed") & inside, F.lit(False)).alias("kept")
+    return judged.select(*(c for c in measured.columns if c not in ("language", "shortness")), kept)

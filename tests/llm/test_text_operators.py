@@ -1,4 +1,4 @@
-"""Corpus operators that look at each text alone. All texts are invented for the tests."""
+"""Corpus operators that look at each text alone. Texts written here are invented for the tests."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from marketlens.llm import language_id, pieces, quality_classifier, quality_rules, toxicity, url_filter
+from marketlens.llm import jobs, language_id, pieces, quality_classifier, quality_rules, toxicity, url_filter
 
 EN = "the river runs past the old mill and the children play there after school every day "
 DE = "der Fluss fließt an der alten Mühle vorbei und die Kinder spielen dort nach der Schule "
@@ -143,3 +143,29 @@ def test_quality_rules(spark):
     assert (found[4].base_failed, found[4].kept) == (False, False)  # spelled in bytes
     assert found[5].base_failed
     assert all(r.kept for r in found[6:])
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a public vocabulary")
+def test_noise_lies_outside_the_bands(spark):
+    rng = np.random.default_rng(6)
+    vocabulary = {
+        lang: [w + end for w in text.split() for end in ("", "s", "ing", "er", "ly", "ed")] for lang, text in (("en", EN), ("de", DE))
+    }
+    plain = [(" ".join(rng.choice(vocabulary[lang], int(n))), lang) for lang in vocabulary for n in rng.integers(60, 400, 150)]
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    # Made-up noise: words with symbols at their ends, words of random letters, symbols alone.
+    symbols = [(" ".join(w + rng.choice(["###", "$$$", "%%%", "&&&"]) for w in text.split()), lang) for text, lang in plain[::30]]
+    salad = [(" ".join("".join(rng.choice(letters, 6)) for _ in range(n)), lang) for n in (60, 200) for lang in vocabulary]
+    bare = [(" ".join("".join(rng.choice(list("#$%&*"), 4)) for _ in range(80)), None)]
+    noise = symbols + salad + bare
+    found = quality_rules.judge(corpus(spark, noise + plain), language="lang").orderBy("doc_id").collect()
+    assert not any(r.base_failed or r.kept for r in found[: len(noise)])
+    assert np.mean([r.kept for r in found[len(noise) :]]) > 0.95
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a public vocabulary")
+def test_quality_rules_on_labelled_documents(spark, sf001):
+    labels = jobs.table(spark, sf001, "labels").select("doc_id", "quality").distinct()
+    judged = jobs.document_quality_rules(spark, sf001).filter("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.1 and kept[1] > 0.95
