@@ -10,6 +10,10 @@ runs meet in one task. There, a run equal to an earlier one is covered at once.
 Where different ones remain, their texts are fetched and sorted by suffix. From their Burrows-Wheeler transform, breadth-first
 backward extension finds which suffixes have common prefixes of 1, 2, 3 ...
 bytes, and stops at ``length``: what is still together then is repeated.
+
+Where many documents share a passage and go on differently, the anchors at its
+edge have a different run in each. The strings of such *frequent* anchors are
+dealt out by their own hashes instead, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ from marketlens.llm.textarrays import joined_bytes, prefix_hashes, runs, slices,
 
 ANCHOR = 32  # bytes of the strings that serve as anchors
 CHUNK_BYTES = 256 << 10  # of different runs that are sorted together: what fits a processor's cache
+FREQUENT = 2000  # runs that one task compares for an anchor, which fill about one chunk
+SAMPLED = 16  # one of so many documents is looked at to find the anchors with more
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -214,6 +221,49 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield settle(pa.concat_tables(waiting))[0]
 
 
+def _frequent_anchors(source: DataFrame, length: int) -> np.ndarray:
+    """Anchors with about ``FREQUENT`` runs and more, by a sample of the documents."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(anchored_runs(batch.column("text"), length)["anchor"])], names=["anchor"])
+
+    sample = source.filter(F.pmod(F.xxhash64("key"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n"))
+    return np.array([row["anchor"] for row in counts.filter(F.col("n") * SAMPLED >= FREQUENT).collect()], dtype=np.int64)
+
+
+def _covered_one_by_one(source: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
+    """Covered spans (key, low, high) of the strings with frequent anchors, each string a row.
+
+    Of equal strings only the first place is shuffled from each task. The first
+    places of very common ones go to all tasks, so that their rows needn't meet.
+    """
+
+    def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            found = anchored_runs(batch.column("text"), length)
+            picked = np.isin(found["anchor"], frequent.value)
+            text, anchor, start, count = (found[c][picked] for c in ("text", "anchor", "start", "count"))
+            data, bounds = joined_bytes(batch.column("text"))
+            text_of = np.repeat(text, count)
+            own = np.arange(len(text_of)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
+            at = bounds[text_of] + own
+            string = span_hashes(prefix_hashes(data), at, at + length).view(np.int64)
+            columns = [batch.column("key").take(pa.array(text_of)), *map(pa.array, (own, np.repeat(anchor, count), string))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "low", "anchor", "string"])
+
+    strings = source.select("key", "text").mapInArrow(strings_of, "key long, low long, anchor long, string long")
+    place = F.struct("key", "low")
+    repeated = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    common = repeated.filter(F.col("n") >= FREQUENT).drop("n")
+    others = repeated.filter(F.col("n") < FREQUENT).select("anchor", F.col("string").alias("met"), F.col("first").alias("other_first"))
+    settled = strings.join(F.broadcast(common), ["anchor", "string"], "left")
+    met = F.when(F.col("first").isNull(), F.col("string")).otherwise(F.xxhash64("key", "low"))  # common ones are spread
+    compared = settled.withColumn("met", met).join(others, ["anchor", "met"], "left")
+    return compared.filter(place != F.coalesce("first", "other_first")).select("key", "low", (F.col("low") + length).alias("high"))
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """Every document without what occurs earlier: key, n_bytes, n_removed, n_spans and kept (binary).
 
@@ -226,9 +276,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         raise ValueError(f"length must be over {ANCHOR}")
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).filter("key is not null")
 
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_anchors(source, length))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = anchored_runs(batch.column("text"), length)
+            if len(frequent.value):
+                rare = ~np.isin(found["anchor"], frequent.value)
+                found = {name: values[rare] for name, values in found.items()}
             keys = batch.column("key").take(pa.array(found.pop("text")))
             types = {"anchor": pa.int64(), "content": pa.int64(), "start": pa.int32(), "count": pa.int32(), "twice": pa.bool_()}
             yield pa.RecordBatch.from_arrays([keys, *(pa.array(found[c].astype(t.to_pandas_dtype())) for c, t in types.items())], names=["key", *types])
@@ -274,6 +329,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .sortWithinPartitions("anchor", "key", "start")
         .mapInArrow(lambda batches: _covered(batches, length), "key long, low long, high long")
     )
+    if len(frequent.value):
+        spans = spans.unionByName(_covered_one_by_one(source, frequent, length))
     found = spans.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("found"))
     no_spans = F.array().cast("array<struct<low:long,high:long>>")
     covered = F.sort_array(F.concat(F.coalesce("equal", no_spans), F.coalesce("found", no_spans)))

@@ -86,7 +86,10 @@ def test_repeated_strings_of_random_text():
         assert repeated_passages.repeated_starts(np.frombuffer(raw, np.uint8), ends, 5).tolist() == expected
 
 
-def test_repeats_are_removed(spark):
+@pytest.mark.parametrize("frequent", [2000, 20, 2])
+def test_repeats_are_removed(spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
     texts = [*edited_texts(), "ab" * 200, "é" * 90, "x" * 99, "x" * 100, "x" * 101]
     seen, expected = set(), []
     for text in texts:
@@ -103,6 +106,27 @@ def test_repeats_are_removed(spark):
     assert [(r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found] == expected
 
 
+def test_no_task_compares_all_texts_around_a_shared_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 50)
+    monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
+    sizes, compare = spark.sparkContext.accumulator(0), repeated_passages._covered
+
+    def counted(batches, length):
+        def seen():
+            for batch in batches:
+                sizes.add(len(batch))
+                yield batch
+
+        return compare(seen(), length)
+
+    monkeypatch.setattr(repeated_passages, "_covered", counted)
+    passage = " ".join(words(60))
+    texts = [" ".join([*words(30), passage, *words(30)]) for _ in range(400)]  # each goes on differently
+    found = repeated_passages.remove_repeats(frame(spark, texts)).orderBy("doc_id").collect()
+    assert found[0].n_removed == 0 and all(r.n_removed >= len(passage) for r in found[1:])
+    assert sizes.value < 100
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, " ".join(["w"] * int(n)), "abc"[i % 3] if i % 7 else None) for i, n in enumerate(RNG.lognormal(3, 1, 600))]
     rows += [(1000, None, "a"), (1001, "", "b")]
