@@ -2,7 +2,9 @@
 
 Every stage takes (spark, docs, source_dir) and returns a DataFrame. ``run``
 writes each stage's result as Parquet and reads it again as the next one's
-input, so that a lost executor never costs more than one stage.
+input, so that a lost executor never costs more than one stage. Ids may repeat
+or be null: the first stage gives every row a ``row_id``, by which the others
+group and join, and which the last one takes off.
 """
 
 from __future__ import annotations
@@ -12,44 +14,45 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import jaccard_join, pieces, quality_classifier, repeated_passages, source_mixing
 from marketlens.llm.jobs import table
+from marketlens.llm.row_ids import with_row_ids
 from marketlens.session import scratch_path
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier, trained on ``labels``, finds more likely good than poor."""
     model = quality_classifier.train(docs, table(spark, source_dir, "labels"))
-    return quality_classifier.keep_good(docs, model, least=0.5)
+    return quality_classifier.keep_good(with_row_ids(docs), model, least=0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares four fifths of its five-word sequences."""
-    groups = jaccard_join.components(docs, words=5, percent=80)
-    copies = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    groups = jaccard_join.components(docs, key="row_id", words=5, percent=80)
+    copies = groups.filter("row_id <> component_id").select("row_id")
+    return docs.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of 100 bytes and more that occur earlier out of the texts; characters cut in two go too."""
-    left = repeated_passages.remove_repeats(docs, length=100)
+    left = repeated_passages.remove_repeats(docs, key="row_id", length=100)
     # Only a cut can leave part of a character, which decoding turns into this mark.
     text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     )
-    changed = docs.drop("text", "n_chars").join(left.select("doc_id", text.alias("text")), "doc_id")
+    changed = docs.drop("text", "n_chars").join(left.select("row_id", text.alias("text")), "row_id")
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take documents as often as the mix of sources (5 : 2 : 1 in turn, one and a half times the corpus) needs them."""
-    mixed = source_mixing.mix(docs, weights=(5, 2, 1), total=1.5, most=2).filter("copies > 0")
-    taken = mixed.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return docs.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t.id")).select("d.*")
+    mixed = source_mixing.mix(docs, weights=(5, 2, 1), total=1.5, most=2, key="row_id").filter("copies > 0")
+    taken = mixed.select(F.col("row_id").alias("id"), F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return docs.alias("d").join(taken.alias("t"), F.col("d.row_id") == F.col("t.id")).select("d.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encode the texts into vocabulary pieces, with the text that the pieces decode to."""
     model = pieces.load_model()
-    return pieces.decode(pieces.encode(docs, model), model).withColumn("n_pieces", F.size("pieces"))
+    return pieces.decode(pieces.encode(docs.drop("row_id"), model), model).withColumn("n_pieces", F.size("pieces"))
 
 
 STAGES = [

@@ -28,6 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.row_ids import with_row_ids
 from marketlens.llm.textarrays import joined_bytes, prefix_hashes, runs, slices, span_hashes
 
 ANCHOR = 32  # bytes of the strings that serve as anchors
@@ -270,11 +271,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Texts count as UTF-8 bytes, a null one as empty. Strings never reach across
     documents and are judged on the texts as given, not on what is left of
     them. ``n_spans`` counts the maximal removed pieces. What is kept can begin
-    or end inside a character. Keys are different whole numbers.
+    or end inside a character. Keys are whole numbers. Rows with one key are
+    documents of their own, and so are those with a null key, which come last.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
-    source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text")).filter("key is not null")
+    given = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    # No row id is null; the filter that inner joins add would give each join a shuffle of its own.
+    source = with_row_ids(given, "id", "key").filter("key is not null")
 
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_anchors(source, length))
 
@@ -288,7 +292,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             types = {"anchor": pa.int64(), "content": pa.int64(), "start": pa.int32(), "count": pa.int32(), "twice": pa.bool_()}
             yield pa.RecordBatch.from_arrays([keys, *(pa.array(found[c].astype(t.to_pandas_dtype())) for c, t in types.items())], names=["key", *types])
 
-    # Both joins below read the texts from this one shuffle.
+    # Both joins below read the texts from this one shuffle, which takes the same columns in both.
     placed = source.repartition("key")
     shared = (
         source.mapInArrow(find, "key long, anchor long, content long, start int, count int, twice boolean")
@@ -323,7 +327,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     spans = (
         placed.join(compared, "key")
-        .select("key", "text", "runs")
+        .select("id", "key", "text", "runs")
         .mapInArrow(cut_out, "anchor long, key long, start int, bytes binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "key", "start")
@@ -351,12 +355,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                     at = max(at, high)
                 rows.append((len(whole), removed, number, b"".join([*kept, whole[at:]])))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], names=["key", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
         placed.join(by_text.select("key", equal.alias("equal")), "key", "left")
         .join(found, "key", "left")
-        .select("key", "text", covered.alias("spans"))
-        .mapInArrow(keep, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
-        .withColumnRenamed("key", key)
+        .select("id", "text", covered.alias("spans"))
+        .mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .withColumnRenamed("id", key)
     )

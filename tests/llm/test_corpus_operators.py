@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from marketlens.llm import embedding_dedup, jaccard_join, repeated_passages, source_mixing
 from marketlens.llm.components import connected_components
 
@@ -106,6 +108,30 @@ def test_repeats_are_removed(spark, monkeypatch, frequent):
     assert [(r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found] == expected
 
 
+def test_repeated_and_null_ids_are_documents_of_their_own(spark):
+    once, other = " ".join(words(60)), " ".join(words(60))
+    rows = [(3, once), (3, once), (None, other), (None, once), (None, None), (1, "short")]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 0, r.kept.decode()) for r in found)
+    assert kept == sorted([(3, once), (3, ""), (0, other), (0, ""), (0, ""), (1, "short")])
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a public vocabulary")
+def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark, workdir):
+    texts = [" ".join(words(80)) for _ in range(12)]
+    rows = [(i if i else None, t, "en", "web", len(t)) for i, t in enumerate(texts)]
+    rows += [rows[5], rows[5], (None, " ".join(words(80)), "en", "web", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
+    docs = corpus_pipeline.table(spark, workdir, "documents")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:3]):
+        stage(spark, docs, workdir).write.parquet(f"{workdir}/{number}")
+        docs = spark.read.parquet(f"{workdir}/{number}")
+    assert sorted(r.text for r in docs.collect()) == sorted({r[1] for r in rows})
+    found = corpus_pipeline.run(spark, workdir)
+    assert "row_id" not in found.columns and {r.text for r in found.collect()} <= {r[1] for r in rows}
+
+
 def test_no_task_compares_all_texts_around_a_shared_passage(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "FREQUENT", 50)
     monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
