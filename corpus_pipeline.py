@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import jaccard_join, pieces, quality_classifier, repeated_passages, source_mixing
-from marketlens.llm.jobs import table
+from marketlens.llm.jobs import GOOD_FROM, table
 from marketlens.llm.row_ids import with_row_ids
 from marketlens.session import scratch_path
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier, trained on ``labels``, finds more likely good than poor."""
+    """Keep the documents that the quality classifier, trained on ``labels``, finds good."""
     model = quality_classifier.train(docs, table(spark, source_dir, "labels"))
-    return quality_classifier.keep_good(with_row_ids(docs), model, least=0.5)
+    return quality_classifier.keep_good(with_row_ids(docs), model, least=GOOD_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

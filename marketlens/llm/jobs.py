@@ -43,10 +43,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score", "margin", "accepted")
 
 
+GOOD_FROM = 0.7  # quality score of a good text: loses no good document held out from training
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of three of four folds.
 
-    Returns doc_id, held_out (true for the fourth fold), score and predicted (1 from 0.7 on).
+    Returns doc_id, held_out (true for the fourth fold), score and predicted (1 from ``GOOD_FROM`` on).
     """
     documents, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
     model = quality_classifier.train(documents, labels.filter(fold("doc_id", 4) != 2))
@@ -54,7 +57,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id",
         (fold("doc_id", 4) == 2).alias("held_out"),
         "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
     )
 
 

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import jobs, language_id, pieces, quality_classifier, quality_rules, toxicity, url_filter
 
 EN = "the river runs past the old mill and the children play there after school every day "
@@ -50,6 +51,14 @@ def test_quality_classifier_learns_and_keeps_columns(spark):
     assert {r.score for r in quality_classifier.score(docs, blank).collect()} == {0.5}
 
 
+def test_pipeline_keeps_what_the_query_calls_good(spark, sf001):
+    docs, labels = jobs.table(spark, sf001, "documents"), jobs.table(spark, sf001, "labels")
+    scores = quality_classifier.score(docs, quality_classifier.train(docs, labels)).collect()
+    kept = {r.doc_id for r in corpus_pipeline.drop_poor(spark, docs, sf001).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in scores if r.score >= 0.7}
+    assert any(0.5 <= r.score < 0.7 for r in scores)
+
+
 def test_url_rules_and_classifier(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     urls = {
