@@ -135,12 +135,13 @@ def test_pipeline_keeps_one_of_repeated_rows_and_rows_without_id(spark, workdir)
 def test_no_task_compares_all_texts_around_a_shared_passage(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "FREQUENT", 50)
     monkeypatch.setattr(repeated_passages, "SAMPLED", 1)
-    sizes, compare = spark.sparkContext.accumulator(0), repeated_passages._covered
+    crowded, compare = spark.sparkContext.accumulator(0), repeated_passages._covered
 
     def counted(batches, length):
         def seen():
             for batch in batches:
-                sizes.add(len(batch))
+                runs = np.unique(batch.column("anchor").to_numpy(), return_counts=True)[1]
+                crowded.add(int((runs >= 50).sum()))
                 yield batch
 
         return compare(seen(), length)
@@ -150,7 +151,7 @@ def test_no_task_compares_all_texts_around_a_shared_passage(spark, monkeypatch):
     texts = [" ".join([*words(30), passage, *words(30)]) for _ in range(400)]  # each goes on differently
     found = repeated_passages.remove_repeats(frame(spark, texts)).orderBy("doc_id").collect()
     assert found[0].n_removed == 0 and all(r.n_removed >= len(passage) for r in found[1:])
-    assert sizes.value < 100
+    assert crowded.value == 0  # anchors with that many runs in one task
 
 
 def test_mix_meets_targets(spark):
