@@ -17,6 +17,7 @@ from marketlens.llm import (
     quality_rules,
     repeated_passages,
     source_mixing,
+    token_counts,
     toxicity,
     url_filter,
 )
@@ -148,3 +149,12 @@ def embedding_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     linked = embedding_dedup.link_near_copies(table(spark, source_dir, "embeddings"), similarity=0.9)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+MOST_TOKENS = 1024  # of a training sequence
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every document: doc_id, n_bytes, n_tokens and over_limit (more than ``MOST_TOKENS``)."""
+    counted = token_counts.count_tokens(table(spark, source_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
