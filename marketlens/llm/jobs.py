@@ -17,6 +17,7 @@ from marketlens.llm import (
     quality_rules,
     repeated_passages,
     source_mixing,
+    token_alignment,
     token_counts,
     toxicity,
     url_filter,
@@ -158,3 +159,8 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens of every document: doc_id, n_bytes, n_tokens and over_limit (more than ``MOST_TOKENS``)."""
     counted = token_counts.count_tokens(table(spark, source_dir, "documents"))
     return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def document_token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of every document aligned between two tokenisers, with how usual their links are in the corpus."""
+    return token_alignment.align_tokens(table(spark, source_dir, "documents"))

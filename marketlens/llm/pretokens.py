@@ -30,10 +30,12 @@ class Pretokens:
     ends: np.ndarray  # byte after each
     first: np.ndarray  # for each text the index of its first pre-token; then their number
 
+    def hashes(self) -> np.ndarray:
+        return span_hashes(prefix_hashes(self.data), self.starts, self.ends)
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One place of every different pre-token, and for each pre-token which of them it is."""
-        hashes = span_hashes(prefix_hashes(self.data), self.starts, self.ends)
-        _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+        _, at, which = np.unique(self.hashes(), return_index=True, return_inverse=True)
         return at, which
 
     def spelled(self, at: np.ndarray) -> pa.Array:
