@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marketlens.plans import jobs
+from marketlens.plans import exports, jobs
 from marketlens.streaming import feed_stream, review_stream
 
 STREAMING = {
@@ -27,6 +27,13 @@ STREAMING = {
     "review_daily_counts_stream": review_stream.review_daily_counts_stream,
 }
 
+# These read the file or folder given in place of the folder of tables.
+EXPORTS = {
+    "transform_catalogue_csv": exports.transform_catalogue_csv,
+    "guess_csv_types": exports.guess_csv_types,
+    "refresh_dashboard": exports.refresh_dashboard,
+}
+
 # Helpers of the job module that are not jobs themselves.
 _NOT_JOBS = {"standard", "cleaned", "without_outliers", "stored", "run_standard_transform", "refresh_export",
              "model_path_for", "home_of", "train_price_model", "kpi_tables", "merged_catalogue", "quarantined_rows"}
@@ -40,13 +47,14 @@ def available_jobs() -> dict:
         if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in _NOT_JOBS
     }
     found.update(STREAMING)
+    found.update(EXPORTS)
     return dict(sorted(found.items()))
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketlens", description="Run a marketplace job.")
     parser.add_argument("job", choices=sorted(available_jobs()))
-    parser.add_argument("source_dir", help="folder holding games_raw, user_reviews, catalogue_feed, genre_list")
+    parser.add_argument("source_dir", help="folder holding games_raw, user_reviews, catalogue_feed, genre_list; or the export or manifest to read")
     parser.add_argument("--as-of", dest="as_of", help="reference date (yyyy-MM-dd) for jobs that take one")
     parser.add_argument(
         "--review-table", dest="review_table", help="a stored one-row-per-review table for the review reports"

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import functions as fn
-from marketlens.operators import changes, kpis, model, profiling, reports, reviews
+from marketlens.operators import changes, compare, kpis, model, profiling, reports, reviews
 from marketlens.operators.cleaning import drop_incomplete
 from marketlens.plans import catalogue
 from marketlens.plans.market_report import dataframe_reports, sql_reports
 from marketlens.schema import FILL_VALUES, REQUIRED_COLUMNS, REVIEW_SCHEMA, TRANSFORMED_SCHEMA
 from marketlens.session import scratch_path, shared_dir
-from marketlens.sources import csv, tables
+from marketlens.sources import csv, tables, versions
 from marketlens.streaming.common import path_exists
 
 log = logging.getLogger("marketlens")
@@ -129,14 +129,15 @@ def transformed_csv_reload(
 def refresh_export(
     spark: SparkSession, raw: DataFrame, export_path: str, as_of: AsOf = None
 ) -> DataFrame:
-    """Clean under the refresh rules and replace the export, ordered by price descending.
+    """Clean under the refresh rules and publish the export's next version, ordered by price descending.
 
     The sort is a range-partitioned shuffle, so part files hold consecutive
-    price ranges and are written in parallel. Returns the written export in order.
+    price ranges and are written in parallel. Returns the written export in order;
+    it stays readable when later runs publish newer versions.
     """
     export = catalogue.by_price_descending(catalogue.refresh_catalogue(raw, as_of))
-    csv.write_csv(export, export_path, mode="overwrite")
-    return catalogue.by_price_descending(csv.read_csv(spark, export_path, export.schema))
+    path = versions.publish(spark, export_path, lambda path: csv.write_csv(export, path))
+    return catalogue.by_price_descending(csv.read_csv(spark, path, export.schema))
 
 
 def catalogue_refresh_daily(
@@ -160,6 +161,20 @@ def daily_refresh_incremental(
     return refresh_export(spark, current, path, as_of)
 
 
+def catalogue_export_publish(
+    spark: SparkSession, source_dir: str, as_of: AsOf = None, export_path: str | None = None
+) -> DataFrame:
+    """Publish the refresh export, then the one of the merged catalogue as its next version; what changed per game.
+
+    The age changes with the day of the run and is not compared.
+    """
+    path = export_path or scratch_path(spark, "games_published")
+    catalogue_refresh_daily(spark, source_dir, as_of, path)
+    daily_refresh_incremental(spark, source_dir, as_of, export_path=path)
+    before, after = (csv.read_csv(spark, p, TRANSFORMED_SCHEMA) for p in versions.versions(spark, path)[-2:])
+    return compare.changed_keys(before, after, "game_id", ignore=["game_age"])
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -541,16 +556,16 @@ def daily_refresh_retrain(
     """Nightly batch: replace the refresh export, retrain the price model, rewrite the KPI tables.
 
     Everything lands under ``output_dir`` (``export/``, ``model/``,
-    ``kpi/<table>/``), each replaced on every run. Returns one row per
-    output with its location and row count, plus the model's held-out R².
+    ``kpi/<table>/``). Every run replaces the model and publishes a new version
+    of each table. Returns one row per output with its location and row count, plus the model's held-out R².
     """
     out = output_dir or scratch_path(spark, "nightly")
     raw = tables.games_raw(spark, source_dir)
     games = stored(catalogue.standard_catalogue(raw, as_of), "games_standard")
 
     def export() -> tuple:
-        refresh_export(spark, raw, f"{out}/export", as_of)
-        return ("export", f"{out}/export", csv.read_csv(spark, f"{out}/export", TRANSFORMED_SCHEMA).count(), None)
+        rows = refresh_export(spark, raw, f"{out}/export", as_of).count()
+        return ("export", versions.current(spark, f"{out}/export"), rows, None)
 
     def retrain() -> tuple:
         fitted, train, test = model.fit(games, model.gbt(seed))
@@ -560,8 +575,8 @@ def daily_refresh_retrain(
         return ("model", f"{out}/model", train.count(), r2)
 
     def kpi(name: str, table: DataFrame) -> tuple:
-        table.write.mode("overwrite").parquet(f"{out}/kpi/{name}")
-        return (name, f"{out}/kpi/{name}", spark.read.parquet(f"{out}/kpi/{name}").count(), None)
+        path = versions.publish(spark, f"{out}/kpi/{name}", table.write.parquet)
+        return (name, path, spark.read.parquet(path).count(), None)
 
     # The outputs are independent once the transformed catalogue is stored;
     # submitting them from several threads lets their small jobs run side by side.
@@ -584,14 +599,13 @@ def merged_catalogue(spark: SparkSession, source_dir: str, until: dt.datetime |
 
 
 def write_current_catalogue(spark: SparkSession, source_dir: str, catalogue_path: str | None = None) -> DataFrame:
-    """Store the merged catalogue as the current catalogue table (replacing it) and read it back.
+    """Publish the merged catalogue as the current catalogue table's next version and read it back.
 
     The merge starts from the snapshot every time, so a rerun with the same
     feed writes the same table.
     """
     path = catalogue_path or home_of(spark, source_dir, "current_catalogue")
-    merged_catalogue(spark, source_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(versions.publish(spark, path, merged_catalogue(spark, source_dir).write.parquet))
 
 
 def catalogue_feed_upsert(spark: SparkSession, source_dir: str, catalogue_path: str | None = None) -> DataFrame:
@@ -616,8 +630,8 @@ def feed_change_validation(
 ) -> DataFrame:
     """Changes that cannot be applied, written to a quarantine table and returned."""
     path = quarantine_path or scratch_path(spark, "feed_quarantine")
-    changes.rejected_changes(tables.catalogue_feed(spark, source_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    rejected = changes.rejected_changes(tables.catalogue_feed(spark, source_dir))
+    return spark.read.parquet(versions.publish(spark, path, rejected.write.parquet))
 
 
 def catalogue_quarantine(
@@ -625,8 +639,7 @@ def catalogue_quarantine(
 ) -> DataFrame:
     """Removed raw rows with reasons, written to a quarantine table and returned."""
     path = quarantine_path or scratch_path(spark, "catalogue_quarantine")
-    quarantined_rows(spark, source_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(versions.publish(spark, path, quarantined_rows(spark, source_dir).write.parquet))
 
 
 def feed_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -675,7 +688,7 @@ def review_share_by_genre(spark: SparkSession, source_dir: str, review_table: st
 
 
 def distinct_reviewers_approx(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
-    """Distinct reviewers per game (exact by default; a sketch on request)."""
+    """Distinct reviewers per game (a sketch, exact for small games)."""
     return reviews.distinct_reviewers(_reviews(spark, source_dir, review_table)[0])
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,13 +60,16 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = (), **options: str
+) -> None:
     """Write ``df`` as a folder of CSV part files, each with a header.
 
     The default mode fails when ``path`` exists and leaves it untouched;
-    ``overwrite`` replaces a previous export.
+    ``overwrite`` replaces a previous export. ``partition_by`` makes a folder for
+    each value of those columns; ``options`` replace those of the dialect.
     """
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_WRITE_OPTIONS | options).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, quote: str = '"') -> DataFrame:
@@ -130,6 +133,73 @@ def read_raw_export(
     return cast_by_name(read_csv_text(spark, paths), schema, missing)
 
 
+def column_of_header(header: str) -> str:
+    """The column that a header of the store's export names: ``DLC count`` is ``dlc_count``."""
+    return header.strip().lower().replace(" ", "_")
+
+
+def read_export(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, optional: Sequence[str] = ()) -> DataFrame:
+    """Read the store's CSV export into ``schema``, with columns found by header in any order and case.
+
+    An empty field is null, quoted or not; words such as NA are text. A value that
+    can't be cast is null. Raises ValueError, naming them, if columns are missing
+    that aren't ``optional``, or if two headers name one column.
+    """
+    text = read_csv_text(spark, paths)
+    names = [column_of_header(h) for h in text.columns]
+    twice = sorted({n for n in names if names.count(n) > 1 and n in schema.names})
+    missing = [n for n in schema.names if n not in names and n not in optional]
+    if twice or missing:
+        problem = f"no column {', '.join(missing)}" if missing else f"several columns {', '.join(twice)}"
+        raise ValueError(f"the export {paths} has {problem}")
+    return cast_by_name(text.toDF(*names), schema, missing=[""])
+
+
+# What a value can be: a whole number of 32 or 64 bits, another number, a truth value, or only text.
+_INT, _BIGINT, _DOUBLE, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def guess_types(text: DataFrame) -> DataFrame:
+    """The narrowest type that fits all values of each text column: position, column_name, data_type and filled.
+
+    Each value sets a bit for its own type, and a column's type follows from all
+    its bits: one aggregate over all values, merged across tasks, so that a
+    single differing value decides wherever it stands. ``filled`` counts values that
+    are neither null nor empty; a column without any is text.
+    """
+
+    def kind(value: Column) -> Column:
+        whole = value.rlike(r"^[+-]?[0-9]+$")
+        return (
+            F.when(whole & value.try_cast("int").isNotNull(), _INT)
+            .when(whole & value.try_cast("bigint").isNotNull(), _BIGINT)
+            .when(value.rlike(_NUMBER), _DOUBLE)
+            .when(F.lower(value).isin("true", "false"), _BOOLEAN)
+            .otherwise(_TEXT)
+        )
+
+    values = text.toDF(*[f"c{i}" for i in range(len(text.columns))])  # headers may hold any characters
+    seen = []
+    for c in values.columns:
+        filled = F.when(F.col(c) != "", F.col(c))
+        seen += [F.struct(F.bit_or(F.when(filled.isNotNull(), kind(filled))).alias("kinds"), F.count(filled).alias("filled"))]
+    rows = F.array(*seen)
+    listed = values.agg(rows.alias("columns")).select(F.posexplode("columns").alias("at", "found"))
+    kinds, numbers = F.col("found.kinds"), _INT | _BIGINT | _DOUBLE
+    data_type = (
+        F.when(kinds == _INT, "int")
+        .when(kinds.bitwiseAND(~(_INT | _BIGINT)) == 0, "bigint")
+        .when(kinds.bitwiseAND(~numbers) == 0, "double")
+        .when(kinds == _BOOLEAN, "boolean")
+        .otherwise("string")
+    )
+    names = F.array(*map(F.lit, text.columns))
+    return listed.select(
+        (F.col("at") + 1).alias("position"), names[F.col("at")].alias("column_name"), data_type.alias("data_type"), F.col("found.filled").alias("filled")
+    )
+
+
 def read_manifest(spark: SparkSession, manifest_path: str) -> tuple[list[str], str]:
     """Path prefixes and quote character of a dashboard dataset manifest.
 
