@@ -33,7 +33,7 @@ from marketlens.llm.components import connected_components, local_roots
 from marketlens.llm.textarrays import mixed, slices, words_of
 
 BUCKETS = 1 << 16  # of the frequency table
-CLASSES = 64  # of the suffix filter
+CLASS_SHINGLES = 12  # most shingles of a text for each class of the suffix filter, on average
 PAIRED = 64  # texts that share a shingle are paired at once up to this number, in blocks above
 FILTERED = 2000  # texts of such a block
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 400_000
@@ -118,14 +118,17 @@ def _prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
             place = np.arange(len(text_of)) - sets.first[text_of]
             wanted = np.where(sizes > 0, sizes - _least_shared(sizes, percent) + 1, 0)
             prefix = sets.shingles[place < wanted[text_of]].view(np.int64)
-            kind = text_of * CLASSES + (sets.shingles >> np.uint64(58)).astype(np.int64)
-            classes = np.bincount(kind, minlength=len(sizes) * CLASSES).astype(np.int32).reshape(len(sizes), CLASSES)
+            # Classes are the leading bits of a shingle's hash, the more of them the more shingles a text has.
+            bits = np.ceil(np.log2(np.maximum(sizes / CLASS_SHINGLES, 1))).astype(np.int64)
+            begins = np.append(0, np.cumsum(1 << bits))
+            kind = begins[text_of] + (sets.shingles >> np.uint64(32) >> (32 - bits[text_of]).astype(np.uint64)).astype(np.int64)
+            classes = np.bincount(kind, minlength=begins[-1]).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sets.nodes.view(np.int64), mask=sizes == 0),
                     pa.array(sizes, pa.int64()),
-                    pa.array([row.tobytes() for row in classes.astype(np.uint16 if sizes.max(initial=0) < 1 << 16 else np.int32)], pa.binary()),
+                    pa.array([classes[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted)), pa.int32()), pa.array(prefix)),
                 ],
                 names=[key, "node", "size", "classes", "prefix"],
@@ -192,32 +195,39 @@ def _pairs_of_shared(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[
         yield paired(held, np.zeros(1, np.int64), np.array([len(held)]))
 
 
-def _counts_by_class(packed: pd.Series) -> np.ndarray:
-    return np.stack([np.frombuffer(v, np.uint16 if len(v) == 2 * CLASSES else np.int32) for v in packed]).astype(np.int32)
+def _counts_by_class(packed: pd.Series, classes: int) -> np.ndarray:
+    """Shingles of each text in each of ``classes`` classes; finer ones are put together."""
+    return np.stack([np.frombuffer(v, np.uint16).reshape(classes, -1).sum(axis=1, dtype=np.int32) for v in packed])
 
 
 def _passes_suffix_filter(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """Drop pairs whose shingles differ too much in number in some classes to share enough of them."""
     for rows in batches:
-        if len(rows):
-            a, b = _counts_by_class(rows["classes_a"]), _counts_by_class(rows["classes_b"])
-            shared = np.minimum(a, b).sum(axis=1)
-            rows = rows[100 * shared >= percent * (a.sum(axis=1) + b.sum(axis=1) - shared)]
-        yield rows[["a", "b"]]
+        classes = np.minimum(rows["classes_a"].str.len(), rows["classes_b"].str.len()) // 2
+        for count, alike in rows.groupby(classes):
+            for start in range(0, len(alike), 1000):  # long texts have many classes
+                part = alike.iloc[start : start + 1000]
+                a, b = (_counts_by_class(part[c], int(count)) for c in ("classes_a", "classes_b"))
+                shared = np.minimum(a, b).sum(axis=1)
+                yield part[100 * shared >= percent * (a.sum(axis=1) + b.sum(axis=1) - shared)][["a", "b"]]
 
 
 def _connected_by_filters(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect all texts of a block pair between which all filters leave a way."""
     group = group.sort_values("size", ignore_index=True)
     node, size, block = (group[c].to_numpy() for c in ("node", "size", "block"))
-    rest, classes = size - group["place"].to_numpy(), _counts_by_class(group["classes"])
+    rest, classes = size - group["place"].to_numpy(), group["classes"].str.len().to_numpy() // 2
     across = block.min() != block.max()
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     longest = np.searchsorted(size, size * 100 // percent, "right")
+    begin, counts = 0, np.zeros((0, 0), np.int32)
     for i in range(len(node)):
+        if i == 0 or classes[i] != classes[i - 1]:  # for texts with this many classes, and longer ones that they may link to
+            last = int(np.searchsorted(classes, classes[i], "right")) - 1
+            begin, counts = i, _counts_by_class(group["classes"].iloc[i : longest[last]], int(classes[i]))
         j = np.arange(i + 1, longest[i])
         j = j[_may_link(size[i], size[j], rest[i], rest[j], percent) & ((block[j] != block[i]) | (not across))]
-        shared = np.minimum(classes[i], classes[j]).sum(axis=1)
+        shared = np.minimum(counts[i - begin], counts[j - begin]).sum(axis=1)
         j = j[100 * shared >= percent * (size[i] + size[j] - shared)]
         left.append(np.full(len(j), i))
         right.append(j)
