@@ -94,8 +94,7 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns doc_id, pieces (ids), n_pieces and text (as decoded from the pieces).
     """
     model = pieces.load_model()
-    encoded = pieces.encode(table(spark, source_dir, "documents"), model)
-    return pieces.decode(encoded, model).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "text")
+    return pieces.with_pieces(table(spark, source_dir, "documents").select("doc_id", "text"), model).select("doc_id", "pieces", "n_pieces", "text")
 
 
 def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.llm.textarrays import prefix_hashes, runs, slices, span_hashes
 
@@ -263,3 +264,26 @@ def decode(encoded: DataFrame, model: PieceModel, key: str = "doc_id", pieces: s
     source = encoded.select(F.col(key), F.col(pieces).alias("pieces"))
     kind = source.schema[0].dataType.simpleString()
     return source.mapInArrow(run, f"`{key}` {kind}, pieces array<int>, text string")
+
+
+def with_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """``docs`` with the ids of every text, and with the text as these ids decode, in one step.
+
+    Adds pieces and n_pieces, or replaces columns of these names; the others stay. A
+    null text stays null, with null pieces and 0 of them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary
+    kept = docs.drop("pieces", "n_pieces")
+    at = kept.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text, 1 << 20):
+            ids, begins = encode_texts(shared.value, batch.column(at))
+            missing = batch.column(at).is_null()
+            columns = list(batch.columns)
+            columns[at] = pa.array(decode_ids(shared.value, ids, begins), pa.string(), mask=missing.to_numpy(zero_copy_only=False))
+            pieces = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()), mask=missing)
+            yield pa.RecordBatch.from_arrays([*columns, pieces, pa.array(np.diff(begins), pa.int64())], names=[*kept.columns, "pieces", "n_pieces"])
+
+    schema = T.StructType([*kept.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("n_pieces", T.LongType())])
+    return kept.mapInArrow(run, schema)

@@ -146,7 +146,12 @@ def score(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str =
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more.
+
+    A model that had no labelled texts knows of no poor ones, and all rows stay.
+    """
+    if not model.intercept and not model.weights.any():
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -235,26 +235,42 @@ def _frequent_anchors(source: DataFrame, length: int) -> np.ndarray:
 
 
 def _covered_one_by_one(source: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
-    """Covered spans (key, low, high) of the strings with frequent anchors, each string a row.
+    """Covered spans (key, low, high) of the runs with frequent anchors.
 
-    Of equal strings only the first place is shuffled from each task. The first
-    places of very common ones go to all tasks, so that their rows needn't meet.
+    A run equal to an earlier one is covered whole. Only the different runs, each
+    at its first place, are taken apart into strings, which are rows. Of equal
+    strings only the first place is shuffled from each task. The first places of
+    very common ones go to all tasks, so that their rows needn't meet.
     """
 
-    def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = anchored_runs(batch.column("text"), length)
             picked = np.isin(found["anchor"], frequent.value)
-            text, anchor, start, count = (found[c][picked] for c in ("text", "anchor", "start", "count"))
+            keys = batch.column("key").take(pa.array(found["text"][picked]))
+            names = ["anchor", "content", "start", "count"]
+            yield pa.RecordBatch.from_arrays([keys, *(pa.array(found[c][picked].astype(np.int64)) for c in names)], names=["key", *names])
+
+    def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
             data, bounds = joined_bytes(batch.column("text"))
-            text_of = np.repeat(text, count)
+            lists = batch.column("runs")
+            found = lists.flatten()
+            start, count, anchor = (np.asarray(found.field(c)) for c in ("start", "count", "anchor"))
+            text_of = np.repeat(np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(lists))), count)
             own = np.arange(len(text_of)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
             at = bounds[text_of] + own
             string = span_hashes(prefix_hashes(data), at, at + length).view(np.int64)
             columns = [batch.column("key").take(pa.array(text_of)), *map(pa.array, (own, np.repeat(anchor, count), string))]
             yield pa.RecordBatch.from_arrays(columns, names=["key", "low", "anchor", "string"])
 
-    strings = source.select("key", "text").mapInArrow(strings_of, "key long, low long, anchor long, string long")
+    found = source.select("key", "text").mapInArrow(runs_of, "key long, anchor long, content long, start long, count long").checkpoint()
+    first_run = found.groupBy("anchor", "content", "count").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
+    again = found.join(first_run.filter("n > 1").drop("n"), ["anchor", "content", "count"]).filter(F.struct("key", "start") != F.col("first"))
+    whole = again.select("key", F.col("start").alias("low"), (F.col("start") + F.col("count") + (length - 1)).alias("high"))
+    different = first_run.select("first.key", F.struct("first.start", "count", "anchor").alias("run")).groupBy("key").agg(F.collect_list("run").alias("runs"))
+    strings = source.join(different, "key").select("key", "text", "runs").mapInArrow(strings_of, "key long, low long, anchor long, string long")
+
     place = F.struct("key", "low")
     repeated = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     common = repeated.filter(F.col("n") >= FREQUENT).drop("n")
@@ -262,7 +278,8 @@ def _covered_one_by_one(source: DataFrame, frequent: Broadcast, length: int) ->
     settled = strings.join(F.broadcast(common), ["anchor", "string"], "left")
     met = F.when(F.col("first").isNull(), F.col("string")).otherwise(F.xxhash64("key", "low"))  # common ones are spread
     compared = settled.withColumn("met", met).join(others, ["anchor", "met"], "left")
-    return compared.filter(place != F.coalesce("first", "other_first")).select("key", "low", (F.col("low") + length).alias("high"))
+    single = compared.filter(place != F.coalesce("first", "other_first")).select("key", "low", (F.col("low") + length).alias("high"))
+    return whole.union(single)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
