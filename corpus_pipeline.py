@@ -50,9 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Encode the texts into vocabulary pieces, with the text that the pieces decode to."""
-    model = pieces.load_model()
-    return pieces.decode(pieces.encode(docs.drop("row_id"), model), model).withColumn("n_pieces", F.size("pieces"))
+    """Encode the texts into vocabulary pieces, with the text that the pieces decode to; the other columns stay."""
+    return pieces.with_pieces(docs.drop("row_id"), pieces.load_model())
 
 
 STAGES = [
