@@ -274,7 +274,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary
     kept = docs.drop("pieces", "n_pieces")
-    at = kept.columns.index(text)
+    names, at = [*kept.columns, "pieces", "n_pieces"], kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text, 1 << 20):
@@ -283,7 +283,7 @@ def with_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> DataF
             columns = list(batch.columns)
             columns[at] = pa.array(decode_ids(shared.value, ids, begins), pa.string(), mask=missing.to_numpy(zero_copy_only=False))
             pieces = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()), mask=missing)
-            yield pa.RecordBatch.from_arrays([*columns, pieces, pa.array(np.diff(begins), pa.int64())], names=[*kept.columns, "pieces", "n_pieces"])
+            yield pa.RecordBatch.from_arrays([*columns, pieces, pa.array(np.diff(begins), pa.int64())], names=names)
 
     schema = T.StructType([*kept.schema.fields, T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("n_pieces", T.LongType())])
     return kept.mapInArrow(run, schema)

@@ -86,7 +86,33 @@ def whole_copies(sizes: np.ndarray, counts: np.ndarray, rates: np.ndarray, targe
         copies = np.diff(np.floor(running + start + 1e-9), prepend=0.0)
         if best is None or abs(sizes @ copies - target) < abs(sizes @ best - target):
             best = copies
-    return np.clip(best, counts * np.floor(rates), counts * np.ceil(rates))
+    low, high = counts * np.floor(rates), counts * np.ceil(rates)
+    return nearer_copies(sizes, np.clip(best, low, high), low, high, target)
+
+
+def nearer_copies(sizes: np.ndarray, copies: np.ndarray, low: np.ndarray, high: np.ndarray, target: float) -> np.ndarray:
+    """Add, take away or exchange single copies, between ``low`` and ``high`` of each size, while that comes nearer to the target.
+
+    ``sizes`` ascend. Each step makes the best change there is.
+    """
+    copies = copies.copy()
+    for _ in range(10_000):
+        gap = target - sizes @ copies
+        more, less = np.flatnonzero(copies < high), np.flatnonzero(copies > low)
+        # What a change adds: the size at ``more``, less the size at ``less``; -1 stands for none.
+        gained, lost = np.append(0.0, sizes[more]), np.append(0.0, sizes[less])
+        after = np.clip(np.searchsorted(gained, lost + gap), 0, len(gained) - 1)
+        near = np.stack([np.maximum(after - 1, 0), after])
+        left = np.abs(gained[near] - lost - gap)
+        side, k = np.unravel_index(np.argmin(left), left.shape)
+        if left[side, k] >= abs(gap) - 1e-9:
+            break
+        chosen = near[side, k]
+        if chosen:
+            copies[more[chosen - 1]] += 1
+        if k:
+            copies[less[k - 1]] -= 1
+    return copies
 
 
 def mix(

@@ -138,6 +138,8 @@ def test_pieces_round_trip(spark):
     encoded = pieces.encode(docs, model)
     assert [r.text for r in pieces.decode(encoded, model).orderBy("doc_id").collect()] == texts
     assert [r.n_pieces for r in encoded.orderBy("doc_id").take(2)] == [0, 0]
+    at_once = pieces.with_pieces(docs.withColumn("lang", F.lit("xx")), model).orderBy("doc_id").collect()
+    assert [(r.text, r.pieces, r.lang) for r in at_once] == [(t, r.pieces, "xx") for t, r in zip(texts, encoded.orderBy("doc_id").collect())]
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a public vocabulary")
