@@ -38,10 +38,8 @@ NUMERIC_FEATURES = [
 FLAG_FEATURES = ["windows", "mac", "linux"]
 TOKEN_FEATURES = ["genres", "categories"]
 
-# The default model's inputs. Catalogue prices depend only weakly on the
-# catalogue's other columns; add-on and rating counts carry most of what
-# there is, and more inputs let trees fit noise.
-PRICE_FEATURES = ["dlc_count", "recommendations", "positive", "negative"]
+# The default model's inputs: whichever of them a catalogue's prices depend on.
+PRICE_FEATURES = NUMERIC_FEATURES + FLAG_FEATURES
 
 # Columns derived from the target; they must never be features.
 TARGET_DERIVED = {"price", "price_category", "is_free"}
@@ -102,10 +100,11 @@ class Candidate:
 
 def candidates(seed: int = 7) -> list[Candidate]:
     """The models compared by selection: settings and model kinds."""
-    wide = tuple(NUMERIC_FEATURES + FLAG_FEATURES)
+    wide = tuple(PRICE_FEATURES)
+    counts = ("dlc_count", "recommendations", "positive", "negative")
     return [
-        Candidate("gbt_stumps_counts", gbt(seed)),
-        Candidate("gbt_depth2_counts", gbt(seed, depth=2)),
+        Candidate("gbt_stumps_counts", gbt(seed), counts),
+        Candidate("gbt_depth2_counts", gbt(seed, depth=2), counts),
         Candidate("gbt_stumps_all_numeric", gbt(seed), wide),
         Candidate(
             "random_forest_depth4_with_genres",
@@ -118,6 +117,7 @@ def candidates(seed: int = 7) -> list[Candidate]:
         Candidate(
             "ridge_linear_counts",
             LinearRegression(labelCol="label", featuresCol="features", regParam=10.0, elasticNetParam=0.0),
+            counts,
         ),
     ]
 

@@ -452,6 +452,63 @@ REVIEW_LANGUAGE_MIX = with_ctes(
 )
 
 
+PLAYER_RETENTION = """
+WITH months AS (
+  SELECT DISTINCT user_id, date_trunc('month', posted_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE AS month FROM user_reviews
+),
+firsts AS (SELECT user_id, min(month) AS cohort FROM months GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS players FROM firsts GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_later,
+       any_value(players) AS players, count(*) AS active, count(*) / any_value(players) AS retained_share
+FROM months JOIN firsts USING (user_id) JOIN sizes USING (cohort)
+GROUP BY cohort, month"""
+AUDIENCE_OVERLAP = """
+WITH fans AS (SELECT DISTINCT user_id, game_id FROM user_reviews WHERE is_recommended),
+sizes AS (SELECT game_id, count(*) AS n FROM fans GROUP BY game_id),
+shared AS (
+  SELECT a.game_id, b.game_id AS other_game_id, count(*) AS shared_fans
+  FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.game_id <> b.game_id GROUP BY 1, 2
+),
+pairs AS (
+  SELECT shared.*, shared_fans / (x.n + y.n - shared_fans) AS overlap
+  FROM shared JOIN sizes x ON x.game_id = shared.game_id JOIN sizes y ON y.game_id = other_game_id
+)
+SELECT game_id, CAST(row_number() OVER (PARTITION BY game_id ORDER BY overlap DESC, other_game_id) AS INTEGER) AS rank,
+       other_game_id, shared_fans, overlap
+FROM pairs QUALIFY rank <= 10"""
+PRICE_CHANGE_RESPONSE = with_ctes(
+    """
+SELECT c.seq, c.game_id, c.changed_at, c.previous_price, c.price,
+       count(*) FILTER (rv.posted_at < c.changed_at) AS reviews_before,
+       count(*) FILTER (rv.posted_at >= c.changed_at) AS reviews_after,
+       avg(CAST(rv.is_recommended AS INTEGER)) FILTER (rv.posted_at < c.changed_at) AS recommended_share_before,
+       avg(CAST(rv.is_recommended AS INTEGER)) FILTER (rv.posted_at >= c.changed_at) AS recommended_share_after
+FROM c LEFT JOIN rv ON rv.game_id = c.game_id AND rv.posted_at >= c.changed_at - INTERVAL 720 HOUR
+                   AND rv.posted_at < c.changed_at + INTERVAL 720 HOUR
+GROUP BY ALL""",
+    REVIEWS_UNIQUE,
+    f" c AS (SELECT * FROM ({FEED_PRICE_CHANGES}) WHERE price_change <> 0)",
+)
+RELEASE_COMPETITION = with_ctes(
+    """
+SELECT d.game_id, d.release_date, d.genre,
+       (SELECT count(*) FROM d e WHERE e.genre = d.genre AND e.game_id <> d.game_id
+          AND e.release_date BETWEEN d.release_date - 14 AND d.release_date + 14) AS rivals,
+       count(rv.review_id) AS first_reviews, avg(CAST(rv.is_recommended AS INTEGER)) AS recommended_share
+FROM d LEFT JOIN rv ON rv.game_id = d.game_id AND (rv.posted_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE >= d.release_date
+                   AND (rv.posted_at::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE < d.release_date + 30
+GROUP BY ALL""",
+    CLEANED,
+    KEPT,
+    STANDARD,
+    REVIEWS_UNIQUE,
+    """ d AS (
+  SELECT DISTINCT game_id, release_date, genre FROM (SELECT *, unnest(string_split(genres, ',')) AS genre FROM s)
+  WHERE release_date IS NOT NULL AND genre IN (SELECT genre FROM genre_list)
+)""",
+)
+
+
 def _stacked(parts: list[tuple[str, str, str, str, str | None]]) -> str:
     """Stack reports (name, SQL body over s, label, value, order or None) as report rows."""
     selects = []
@@ -580,4 +637,8 @@ def all_queries() -> dict[str, str]:
         "review_language_mix": REVIEW_LANGUAGE_MIX,
         "genre_release_trend": GENRE_RELEASE_TREND,
         "price_band_by_platform": PRICE_BAND_BY_PLATFORM,
+        "player_retention": PLAYER_RETENTION,
+        "audience_overlap": AUDIENCE_OVERLAP,
+        "price_change_response": PRICE_CHANGE_RESPONSE,
+        "release_competition": RELEASE_COMPETITION,
     }

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import functions as fn
-from marketlens.operators import changes, compare, kpis, model, profiling, reports, reviews
+from marketlens.operators import changes, compare, kpis, model, players, profiling, reports, reviews, timing
 from marketlens.operators.cleaning import drop_incomplete
 from marketlens.plans import catalogue
 from marketlens.plans.market_report import dataframe_reports, sql_reports
@@ -737,3 +737,29 @@ def genre_release_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_band_by_platform(spark: SparkSession, source_dir: str) -> DataFrame:
     """Games per platform combination and price band, one column per band."""
     return reports.price_band_by_platform(standard(spark, source_dir))
+
+
+def player_retention(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
+    """Players still active in each month after the one of their first review."""
+    return players.retention(_reviews(spark, source_dir, review_table)[0])
+
+
+def audience_overlap(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
+    """Each game's closest competitors: the ten others whose fans overlap most with its own."""
+    return players.overlap(_reviews(spark, source_dir, review_table)[0])
+
+
+def price_change_response(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
+    """Reviews and share recommended in the 30 days before and after each price change."""
+    rv, unique = _reviews(spark, source_dir, review_table)
+    moved = changes.price_history(tables.catalogue_feed(spark, source_dir)).filter("price_change <> 0")
+    moved = moved.select("seq", "game_id", "changed_at", "previous_price", "price")
+    return timing.reviews_around(moved, rv if unique else reviews.dedup_reviews(rv))
+
+
+def release_competition(spark: SparkSession, source_dir: str, review_table: str | None = None) -> DataFrame:
+    """Rivals that came out within two weeks of each release in its genres, and its first 30 days of reviews."""
+    rv, unique = _reviews(spark, source_dir, review_table)
+    return timing.release_competition(
+        standard(spark, source_dir), rv if unique else reviews.dedup_reviews(rv), tables.genre_list(spark, source_dir)
+    )
