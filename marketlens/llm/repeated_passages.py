@@ -234,8 +234,8 @@ def _frequent_anchors(source: DataFrame, length: int) -> np.ndarray:
     return np.array([row["anchor"] for row in counts.filter(F.col("n") * SAMPLED >= FREQUENT).collect()], dtype=np.int64)
 
 
-def _covered_one_by_one(source: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
-    """Covered spans (key, low, high) of the runs with frequent anchors.
+def _covered_one_by_one(source: DataFrame, placed: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
+    """Covered spans (key, low, high) of the runs with frequent anchors. ``placed``: the texts, shuffled by key.
 
     A run equal to an earlier one is covered whole. Only the different runs, each
     at its first place, are taken apart into strings, which are rows. Of equal
@@ -269,7 +269,7 @@ def _covered_one_by_one(source: DataFrame, frequent: Broadcast, length: int) ->
     again = found.join(first_run.filter("n > 1").drop("n"), ["anchor", "content", "count"]).filter(F.struct("key", "start") != F.col("first"))
     whole = again.select("key", F.col("start").alias("low"), (F.col("start") + F.col("count") + (length - 1)).alias("high"))
     different = first_run.select("first.key", F.struct("first.start", "count", "anchor").alias("run")).groupBy("key").agg(F.collect_list("run").alias("runs"))
-    strings = source.join(different, "key").select("key", "text", "runs").mapInArrow(strings_of, "key long, low long, anchor long, string long")
+    strings = placed.join(different, "key").select("id", "key", "text", "runs").mapInArrow(strings_of, "key long, low long, anchor long, string long")
 
     place = F.struct("key", "low")
     repeated = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -351,7 +351,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .mapInArrow(lambda batches: _covered(batches, length), "key long, low long, high long")
     )
     if len(frequent.value):
-        spans = spans.unionByName(_covered_one_by_one(source, frequent, length))
+        spans = spans.unionByName(_covered_one_by_one(source, placed, frequent, length))
     found = spans.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("found"))
     no_spans = F.array().cast("array<struct<low:long,high:long>>")
     covered = F.sort_array(F.concat(F.coalesce("equal", no_spans), F.coalesce("found", no_spans)))
