@@ -7,13 +7,15 @@ Equal strings are brought together by their *anchor*: the smallest hash among
 the shorter strings inside. Neighbouring strings mostly have one anchor, so a
 document falls into few *runs*. Where an anchor occurs twice in the corpus, its
 runs meet in one task. There, a run equal to an earlier one is covered at once.
-Where different ones remain, their texts are fetched and sorted by suffix. From their Burrows-Wheeler transform, breadth-first
-backward extension finds which suffixes have common prefixes of 1, 2, 3 ...
-bytes, and stops at ``length``: what is still together then is repeated.
+Where different ones remain, their texts are fetched and sorted by suffix. From
+their Burrows-Wheeler transform, breadth-first backward extension finds which
+suffixes have common prefixes of 1, 2, 3 ... bytes, and stops at ``length``: what
+is still together then is repeated.
 
 Where many documents share a passage and go on differently, the anchors at its
-edge have a different run in each. The strings of such *frequent* anchors are
-dealt out by their own hashes instead, so that no task holds them all.
+edge have a different run in each. The runs of such *frequent* anchors are taken
+apart, where they differ, into pieces and then into strings, which are dealt out by
+their own hashes, so that no task holds them all.
 """
 
 from __future__ import annotations
@@ -29,11 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.row_ids import with_row_ids
-from marketlens.llm.textarrays import joined_bytes, prefix_hashes, runs, slices, span_hashes
+from marketlens.llm.textarrays import joined_bytes, mixed, prefix_hashes, runs, slices, span_hashes
 
 ANCHOR = 32  # bytes of the strings that serve as anchors
 CHUNK_BYTES = 256 << 10  # of different runs that are sorted together: what fits a processor's cache
 FREQUENT = 2000  # runs that one task compares for an anchor, which fill about one chunk
+PIECE = 8  # strings of frequent anchors that are compared together first
 SAMPLED = 16  # one of so many documents is looked at to find the anchors with more
 
 
@@ -234,13 +237,58 @@ def _frequent_anchors(source: DataFrame, length: int) -> np.ndarray:
     return np.array([row["anchor"] for row in counts.filter(F.col("n") * SAMPLED >= FREQUENT).collect()], dtype=np.int64)
 
 
-def _covered_one_by_one(source: DataFrame, placed: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
+def pieces_of_runs(data: np.ndarray, start: np.ndarray, anchor: np.ndarray, run: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Neighbouring strings that lie alike around their anchor, as pieces: first, content, core, strings.
+
+    The strings begin at ``start`` in ``data`` and have an anchor and the number of
+    a run each. A piece has up to PIECE of them. ``first`` numbers the piece's
+    first string, ``strings`` has the hashes of all. Equal strings are in pieces with
+    an equal ``core``, the bytes that all strings of such a piece have in common.
+    """
+    prefix = prefix_hashes(data)
+    every = np.arange(len(data) - ANCHOR + 1)
+    hashes = span_hashes(prefix, every, every + ANCHOR).view(np.int64)
+    offset = np.zeros(len(start), dtype=np.int64)  # from a string's start to its anchor
+    for k in range(length - ANCHOR, -1, -1):
+        offset[hashes[start + k] == anchor] = k
+    place, part = start + offset, offset // PIECE
+    first = np.flatnonzero(np.append(True, (np.diff(run) != 0) | (np.diff(place) != 0) | (np.diff(part) != 0)))[: len(start)]
+    last = np.append(first[1:], len(start))[: len(first)] - 1
+    core = place[first] - PIECE * part[first]
+    content = span_hashes(prefix, start[first], start[last] + length) + (last - first).astype(np.uint64)
+    return {
+        "first": first,
+        "content": mixed(content).view(np.int64),
+        "core": mixed(span_hashes(prefix, core, core + length - PIECE + 1) + part[first].astype(np.uint64)).view(np.int64),
+        "strings": span_hashes(prefix, start, start + length).view(np.int64),
+    }
+
+
+def _with_first(rows: DataFrame, same: str) -> DataFrame:
+    """``rows`` (key, low, anchor, ...) with ``first``, the first place of those equal in ``same``; null if there is one only.
+
+    The first places of very common ones go to all tasks, so that their rows needn't meet.
+    """
+    repeated = rows.groupBy("anchor", same).agg(F.min(F.struct("key", "low")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    common = repeated.filter(F.col("n") >= FREQUENT).select("anchor", same, F.col("first").alias("common_first"))
+    others = repeated.filter(F.col("n") < FREQUENT).select("anchor", F.col(same).alias("met"), F.col("first").alias("other_first"))
+    met = F.when(F.col("common_first").isNull(), F.col(same)).otherwise(F.xxhash64("key", "low"))  # common ones are spread
+    return (
+        rows.join(F.broadcast(common), ["anchor", same], "left")
+        .withColumn("met", met)
+        .join(others, ["anchor", "met"], "left")
+        .withColumn("first", F.coalesce("common_first", "other_first"))
+        .drop("met", "common_first", "other_first")
+    )
+
+
+def _covered_by_parts(source: DataFrame, placed: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
     """Covered spans (key, low, high) of the runs with frequent anchors. ``placed``: the texts, shuffled by key.
 
     A run equal to an earlier one is covered whole. Only the different runs, each
-    at its first place, are taken apart into strings, which are rows. Of equal
-    strings only the first place is shuffled from each task. The first places of
-    very common ones go to all tasks, so that their rows needn't meet.
+    at its first place, are taken apart into pieces, and a piece equal to an
+    earlier one is covered whole too. Of the different pieces, only those whose
+    core occurs again can have a repeated string, and are taken apart into strings.
     """
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,35 +299,44 @@ def _covered_one_by_one(source: DataFrame, placed: DataFrame, frequent: Broadcas
             names = ["anchor", "content", "start", "count"]
             yield pa.RecordBatch.from_arrays([keys, *(pa.array(found[c][picked].astype(np.int64)) for c in names)], names=["key", *names])
 
-    def strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, bounds = joined_bytes(batch.column("text"))
             lists = batch.column("runs")
             found = lists.flatten()
             start, count, anchor = (np.asarray(found.field(c)) for c in ("start", "count", "anchor"))
-            text_of = np.repeat(np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(lists))), count)
-            own = np.arange(len(text_of)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(start, count)
-            at = bounds[text_of] + own
-            string = span_hashes(prefix_hashes(data), at, at + length).view(np.int64)
-            columns = [batch.column("key").take(pa.array(text_of)), *map(pa.array, (own, np.repeat(anchor, count), string))]
-            yield pa.RecordBatch.from_arrays(columns, names=["key", "low", "anchor", "string"])
+            run = np.repeat(np.arange(len(count)), count)
+            text_of = np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(lists)))[run]
+            own = np.arange(len(run)) - (np.cumsum(count) - count)[run] + start[run]
+            made = pieces_of_runs(data, bounds[text_of] + own, anchor[run], run, length)
+            first = made["first"]
+            strings = pa.ListArray.from_arrays(pa.array(np.append(first, len(run)), pa.int32()), pa.array(made["strings"]))
+            columns = [own[first], anchor[run][first], made["content"], made["core"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(text_of[first])), *map(pa.array, columns), strings],
+                names=["key", "low", "anchor", "content", "core", "strings"],
+            )
 
     found = source.select("key", "text").mapInArrow(runs_of, "key long, anchor long, content long, start long, count long").checkpoint()
     first_run = found.groupBy("anchor", "content", "count").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
     again = found.join(first_run.filter("n > 1").drop("n"), ["anchor", "content", "count"]).filter(F.struct("key", "start") != F.col("first"))
     whole = again.select("key", F.col("start").alias("low"), (F.col("start") + F.col("count") + (length - 1)).alias("high"))
     different = first_run.select("first.key", F.struct("first.start", "count", "anchor").alias("run")).groupBy("key").agg(F.collect_list("run").alias("runs"))
-    strings = placed.join(different, "key").select("id", "key", "text", "runs").mapInArrow(strings_of, "key long, low long, anchor long, string long")
+    pieces = (
+        placed.join(different, "key")
+        .select("id", "key", "text", "runs")
+        .mapInArrow(pieces_of, "key long, low long, anchor long, content long, core long, strings array<long>")
+    )
 
-    place = F.struct("key", "low")
-    repeated = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    common = repeated.filter(F.col("n") >= FREQUENT).drop("n")
-    others = repeated.filter(F.col("n") < FREQUENT).select("anchor", F.col("string").alias("met"), F.col("first").alias("other_first"))
-    settled = strings.join(F.broadcast(common), ["anchor", "string"], "left")
-    met = F.when(F.col("first").isNull(), F.col("string")).otherwise(F.xxhash64("key", "low"))  # common ones are spread
-    compared = settled.withColumn("met", met).join(others, ["anchor", "met"], "left")
-    single = compared.filter(place != F.coalesce("first", "other_first")).select("key", "low", (F.col("low") + length).alias("high"))
-    return whole.union(single)
+    is_first = F.coalesce(F.struct("key", "low") == F.col("first"), F.lit(True))
+    settled = _with_first(pieces, "content").withColumn("is_first", is_first).drop("first").checkpoint()
+    equal = settled.filter("not is_first").select("key", "low", (F.col("low") + F.size("strings") + (length - 1)).alias("high"))
+    alike = _with_first(settled.filter("is_first").select("key", "low", "anchor", "core", "strings"), "core").filter("first is not null")
+    strings = alike.select("key", "low", "anchor", F.posexplode("strings").alias("place", "string")).select(
+        "key", (F.col("low") + F.col("place")).alias("low"), "anchor", "string"
+    )
+    single = _with_first(strings, "string").withColumn("is_first", is_first).filter("not is_first")
+    return whole.union(equal).union(single.select("key", "low", (F.col("low") + length).alias("high")))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -351,7 +408,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         .mapInArrow(lambda batches: _covered(batches, length), "key long, low long, high long")
     )
     if len(frequent.value):
-        spans = spans.unionByName(_covered_one_by_one(source, placed, frequent, length))
+        spans = spans.unionByName(_covered_by_parts(source, placed, frequent, length))
     found = spans.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("found"))
     no_spans = F.array().cast("array<struct<low:long,high:long>>")
     covered = F.sort_array(F.concat(F.coalesce("equal", no_spans), F.coalesce("found", no_spans)))
