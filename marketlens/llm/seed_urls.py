@@ -52,44 +52,44 @@ https://www.farmers-market.example/vegetables
 """.split()
 
 BLOCKED = """
-https://www.casino-royal.example/play/slots
-https://casino-bonus.example/en/11
-https://m.online-casino.example/jackpot
-https://win-casino.example/register
-https://casino-win-big.example/de/5
-https://www.poker-bets.example/tables/high-roller
-https://free-bets-now.example/football/odds
-https://bets.example/free-bets
-https://m.sports-betting.example/free-bet/claim
-https://free-spins.example/slots/free
-https://slots-jackpot.example/win
-https://www.cheap-pills-online.example/order
-https://cheap-pills.shop.example/en/20
-https://buy-pills.example/no-prescription
-https://www.cheap-meds.example/pharmacy/discount
-https://m.pills-discount.example/weight-loss
-https://replica-watches.example/cheap/luxury
-https://www.cheap-replica.example/bags
-https://adult-video.example/free
-https://www.adult-chat.example/live
-https://m.adult-xxx.example/en/9
-https://xxx-adult.example/hot
-https://adult-dating.example/singles-near-you
-https://www.hot-singles.example/chat
-https://spam-links.example/farm/1
-https://www.link-farm.example/seo/backlinks
-https://spam-farm-network.example/en/3
-https://content-farm.example/spam/33
-https://ads-tracker.example/click
-https://www.ads-track-pixel.example/redirect
-https://track-ads.example/popup
-https://m.popup-ads.example/click/track
-https://click-track.example/ads/banner
-https://www.free-money.example/claim-prize
-https://you-win-prize.example/claim
-https://crypto-double.example/free-coins
-https://www.fast-loans.example/no-credit-check
-https://payday-loans.example/apply-now
-https://cracked-software.example/download/keygen
-https://www.warez-torrent.example/full-version-free
+https://www.royal-roulette.example/tables/live
+https://roulette-casino.example/welcome-bonus
+https://m.blackjack-casino.example/deposit
+https://mega-jackpot.example/register
+https://slot-machines.example/bonus/spins
+https://www.poker-room.example/high-roller
+https://betting-tips.example/odds/tonight
+https://sports-betting.example/deposit-bonus
+https://bingo-bonus.example/jackpot
+https://www.no-prescription.example/order/tablets
+https://pharmacy-discount.example/order-online
+https://discount-tablets.example/no-prescription
+https://m.diet-pills.example/lose-weight-fast
+https://miracle-diet.example/lose-weight
+https://www.replica-watches.example/luxury/discount
+https://replica-handbags.example/luxury
+https://designer-replica.example/outlet
+https://www.adult-dating.example/singles
+https://singles-tonight.example/webcam
+https://webcam-girls.example/live
+https://m.adult-webcam.example/live/private
+https://www.buy-followers.example/cheap
+https://buy-backlinks.example/seo/package
+https://seo-backlinks.example/buy
+https://www.buy-reviews.example/package
+https://popup-banner.example/redirect/click
+https://banner-clicks.example/redirect
+https://click-redirect.example/landing/offer
+https://www.claim-your-prize.example/winner
+https://lucky-winner.example/claim-prize
+https://prize-winner.example/survey/gift-card
+https://free-gift-card.example/survey
+https://crypto-giveaway.example/double-your-coins
+https://www.double-bitcoin.example/giveaway
+https://instant-loans.example/no-credit-check
+https://payday-loans.example/apply/instant
+https://account-verify.example/login/suspended
+https://www.verify-login.example/account/suspended
+https://cracked-software.example/keygen/download
+https://keygen-download.example/cracked
 """.split()
