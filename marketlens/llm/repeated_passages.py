@@ -36,7 +36,7 @@ from marketlens.llm.textarrays import joined_bytes, mixed, prefix_hashes, runs,
 ANCHOR = 32  # bytes of the strings that serve as anchors
 CHUNK_BYTES = 256 << 10  # of different runs that are sorted together: what fits a processor's cache
 FREQUENT = 2000  # runs that one task compares for an anchor, which fill about one chunk
-PIECE = 8  # strings of frequent anchors that are compared together first
+PIECE = 16  # strings of frequent anchors that are compared together first
 SAMPLED = 16  # one of so many documents is looked at to find the anchors with more
 
 
@@ -264,22 +264,17 @@ def pieces_of_runs(data: np.ndarray, start: np.ndarray, anchor: np.ndarray, run:
     }
 
 
-def _with_first(rows: DataFrame, same: str) -> DataFrame:
-    """``rows`` (key, low, anchor, ...) with ``first``, the first place of those equal in ``same``; null if there is one only.
+def _repeated(rows: DataFrame, same: str) -> DataFrame:
+    """The ``rows`` (key, low, anchor, ...) that others equal in ``same``, with ``first``, the first place of these.
 
-    The first places of very common ones go to all tasks, so that their rows needn't meet.
+    The first places of very common ones go to all tasks, so that their rows needn't
+    meet. ``rows`` are read several times.
     """
-    repeated = rows.groupBy("anchor", same).agg(F.min(F.struct("key", "low")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    common = repeated.filter(F.col("n") >= FREQUENT).select("anchor", same, F.col("first").alias("common_first"))
-    others = repeated.filter(F.col("n") < FREQUENT).select("anchor", F.col(same).alias("met"), F.col("first").alias("other_first"))
-    met = F.when(F.col("common_first").isNull(), F.col(same)).otherwise(F.xxhash64("key", "low"))  # common ones are spread
-    return (
-        rows.join(F.broadcast(common), ["anchor", same], "left")
-        .withColumn("met", met)
-        .join(others, ["anchor", "met"], "left")
-        .withColumn("first", F.coalesce("common_first", "other_first"))
-        .drop("met", "common_first", "other_first")
-    )
+    found = rows.groupBy("anchor", same).agg(F.min(F.struct("key", "low")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    common = F.broadcast(found.filter(F.col("n") >= FREQUENT).drop("n"))
+    others = found.filter(F.col("n") < FREQUENT).drop("n")
+    on = ["anchor", same]
+    return rows.join(common, on).unionByName(rows.join(common, on, "left_anti").join(others, on))
 
 
 def _covered_by_parts(source: DataFrame, placed: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
@@ -326,16 +321,21 @@ def _covered_by_parts(source: DataFrame, placed: DataFrame, frequent: Broadcast,
         placed.join(different, "key")
         .select("id", "key", "text", "runs")
         .mapInArrow(pieces_of, "key long, low long, anchor long, content long, core long, strings array<long>")
+        .checkpoint()
     )
 
-    is_first = F.coalesce(F.struct("key", "low") == F.col("first"), F.lit(True))
-    settled = _with_first(pieces, "content").withColumn("is_first", is_first).drop("first").checkpoint()
-    equal = settled.filter("not is_first").select("key", "low", (F.col("low") + F.size("strings") + (length - 1)).alias("high"))
-    alike = _with_first(settled.filter("is_first").select("key", "low", "anchor", "core", "strings"), "core").filter("first is not null")
-    strings = alike.select("key", "low", "anchor", F.posexplode("strings").alias("place", "string")).select(
-        "key", (F.col("low") + F.col("place")).alias("low"), "anchor", "string"
+    place = F.struct("key", "low")
+    equal = _repeated(pieces, "content").filter(place != F.col("first"))
+    equal = equal.select("key", "low", (F.col("low") + F.size("strings") + (length - 1)).alias("high"))
+    columns = F.struct("key", "low", "core", "strings")
+    unlike = pieces.groupBy("anchor", "content").agg(F.min(columns).alias("piece")).select("anchor", "piece.*").checkpoint()
+    strings = (
+        _repeated(unlike, "core")
+        .select("key", "low", "anchor", F.posexplode("strings").alias("place", "string"))
+        .select("key", (F.col("low") + F.col("place")).alias("low"), "anchor", "string")
+        .checkpoint()
     )
-    single = _with_first(strings, "string").withColumn("is_first", is_first).filter("not is_first")
+    single = _repeated(strings, "string").filter(place != F.col("first"))
     return whole.union(equal).union(single.select("key", "low", (F.col("low") + length).alias("high")))
 
 
