@@ -127,15 +127,15 @@ CONTEMPT = r"(?i)\b(scum|trash|worthless|pathetic|disgusting)\b"
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document: doc_id, toxic (from a probability of 0.5 on) and three probabilities.
 
-    The chain predicts first whether a text is toxic at all, as labelled, then
-    whether it insults and whether it shows contempt.
+    The chain predicts first whether a text insults and whether it shows
+    contempt, then, knowing both, whether it is toxic at all, as labelled.
     """
     documents, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
     marked = F.col("label") == 1
     categories = {
-        "toxic_probability": marked,
         "insult_probability": marked & F.col("text").rlike(INSULTS),
         "contempt_probability": marked & F.col("text").rlike(CONTEMPT),
+        "toxic_probability": marked,
     }
     chain = toxicity.train(documents, labels, categories)
     found = toxicity.classify(documents, chain)
