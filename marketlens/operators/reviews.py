@@ -117,15 +117,14 @@ def distinct_reviewers(reviews: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def hours_quantiles(
-    games: DataFrame, reviews: DataFrame, accuracy: int = 10_000, buckets: int | None = None, unique: bool = False
+    games: DataFrame, reviews: DataFrame, accuracy: int = 10_000, buckets: int = 16, unique: bool = False
 ) -> DataFrame:
     """Approximate median and 90th percentile of valid hours, free against paid games.
 
     The per-review join to the catalogue is salted by ``review_id`` so a hot
-    game's reviews spread over ``buckets`` tasks, by default as many as a
-    shuffle has partitions; quantile sketches merge map-side.
+    game's reviews spread over ``buckets`` tasks, for which the catalogue's
+    flags are copied as often; quantile sketches merge map-side.
     """
-    buckets = buckets or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _unique(reviews, unique).select("review_id", "game_id", valid_hours().alias("hours")).where(
         F.col("hours").isNotNull()
     )

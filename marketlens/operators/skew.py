@@ -80,9 +80,11 @@ def salted_join(
     Each ``big`` row gets a salt from a hash of its ``salt_from`` column (so
     reruns and retried tasks salt identically), and ``small`` is replicated
     once per salt. A hot key's rows then spread over ``buckets`` shuffle
-    partitions while ``small`` grows only ``buckets``-fold. ``how`` is
-    ``inner`` or ``left`` (``big`` on the left).
+    partitions while ``small`` grows only ``buckets``-fold. The copies are
+    shuffled: Spark judges ``small`` by its size before copying, and would
+    collect them all on the driver to broadcast them. ``how`` is ``inner`` or
+    ``left`` (``big`` on the left).
     """
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(buckets)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    return salted_big.join(salted_small.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import pytest
@@ -36,6 +38,16 @@ def test_salted_join_equals_plain_join(spark):
         assert got == exp
 
 
+def test_salted_join_collects_no_copies_on_the_driver(spark):
+    big = spark.range(2000).select("id", (F.col("id") % 50).alias("k"))
+    joined = salted_join(big, spark.range(50).withColumnRenamed("id", "k"), "k", "id", 8)
+    assert joined.count() == 2000
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        joined.explain()
+    assert "SortMergeJoin" in shown.getvalue() and "Broadcast" not in shown.getvalue()
+
+
 def test_export_sort_spreads_a_popular_price(spark):
     from marketlens.plans.catalogue import by_price_descending
 
