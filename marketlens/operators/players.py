@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import utc_month
 
-DEALT = 500  # games of a player that one task pairs with all of that player's games
+BLOCKS = 32  # the games are dealt into so many, each with all that its fans like
+DEALT = 16_000_000  # fans of all games together, about, for each part that the games met are dealt into
 
 
 def retention(reviews: DataFrame) -> DataFrame:
@@ -29,26 +33,66 @@ def retention(reviews: DataFrame) -> DataFrame:
     return active.select("cohort", "months_later", players.alias("players"), "active").withColumn("retained_share", F.col("active") / F.col("players"))
 
 
+def _closest(met: pa.Table, k: int) -> pa.Table:
+    """For each game of ``own`` its ``k`` closest among ``others``. Each row holds one player's games of both kinds."""
+
+    def values(name: str) -> np.ndarray:
+        return pc.list_flatten(met.column(name)).to_numpy()
+
+    def ends(name: str) -> np.ndarray:
+        return np.cumsum(pc.list_value_length(met.column(name)).to_numpy())
+
+    games, at, number = np.unique(values("own"), return_index=True, return_inverse=True)
+    fans = values("own_fans")[at]
+    players = np.searchsorted(ends("own"), np.argsort(number, kind="stable"), "right")
+    players = np.split(players, np.cumsum(np.bincount(number))[:-1])
+    others, at, number = np.unique(values("others"), return_index=True, return_inverse=True)
+    other_fans = values("other_fans")[at]
+    liked = np.split(number.astype(np.int32), ends("others")[:-1])
+    closest = []
+    for game, size, who in zip(games, fans, players):
+        every = np.concatenate([liked[i] for i in who.tolist()])
+        if len(every) > len(others) // 8:
+            shared = np.bincount(every)
+            found = np.flatnonzero(shared)
+            shared = shared[found]
+        else:
+            found, shared = np.unique(every, return_counts=True)
+        different = others[found] != game
+        found, shared = found[different], shared[different]
+        share = shared / (size + other_fans[found] - shared)
+        if len(share) > k:  # sort only those that are not below the k-th
+            top = np.flatnonzero(share >= np.partition(share, -k)[-k])
+            found, shared, share = found[top], shared[top], share[top]
+        best = np.argsort(-share, kind="stable")[:k]  # of equal ones, the smaller id stays first
+        closest.append((np.full(len(best), game), others[found[best]], shared[best], share[best]))
+    names = ["game_id", "other_game_id", "shared_fans", "overlap"]
+    return pa.table([np.concatenate(column) for column in zip(*closest)], names=names)
+
+
 def overlap(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Each game's ``k`` others with the largest overlap of fans: game_id, rank, other_game_id, shared_fans, overlap.
 
-    A fan recommended the game at least once. Two games meet through each fan that
-    they share, and every pair is counted once, with the smaller id first. A player
-    with very many games is dealt out: each task pairs some of them with the rest.
+    A fan recommended the game at least once. Pairs of games are far more than
+    fans, so none is shuffled: a task gets a block of games with everything that
+    their fans like, counts all pairs game by game, and returns each game's closest.
+    A player's games thus go to each block once at most, however many they are. The
+    more fans there are, the more parts the games met are dealt into, to fit a task.
     """
     fans = reviews.filter("is_recommended").select("user_id", "game_id").distinct()
-    parts = fans.groupBy("user_id").agg(F.ceil(F.count("*") / DEALT).cast("int").alias("parts")).filter("parts > 1")
-    dealt = fans.join(parts, "user_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    some = dealt.select("user_id", F.pmod(F.xxhash64("game_id"), F.col("parts")).cast("int").alias("part"), F.col("game_id").alias("a"))
-    every = dealt.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("game_id").alias("b"))
-    shared = some.join(every, ["user_id", "part"]).filter("a < b").groupBy("a", "b").agg(F.count("*").alias("shared_fans"))
     sizes = fans.groupBy("game_id").agg(F.count("*").alias("fans"))
-    pairs = (
-        shared.join(sizes.toDF("a", "fans_a"), "a")
-        .join(sizes.toDF("b", "fans_b"), "b")
-        .withColumn("overlap", F.col("shared_fans") / (F.col("fans_a") + F.col("fans_b") - F.col("shared_fans")))
+    parts = sizes.agg(F.ceil(F.sum("fans") / DEALT)).scalar()
+    liked = fans.join(sizes, "game_id").repartition("user_id")
+    hashed, listed = F.xxhash64("game_id"), F.collect_list(F.struct("game_id", "fans"))
+    own = liked.groupBy("user_id", F.pmod(hashed, F.lit(BLOCKS)).alias("block")).agg(listed.alias("a"))
+    others = liked.groupBy("user_id", F.pmod(F.shiftright(hashed, 16), parts).alias("part")).agg(listed.alias("b"))
+    met = own.join(others, "user_id").filter("size(a) > 1 OR size(b) > 1 OR a[0].game_id <> b[0].game_id")
+    columns = [F.col(c).alias(n) for c, n in (("a.game_id", "own"), ("a.fans", "own_fans"), ("b.game_id", "others"), ("b.fans", "other_fans"))]
+    closest = (
+        met.select("block", "part", *columns)
+        .groupBy("block", "part")
+        .applyInArrow(lambda rows: _closest(rows, k), "game_id long, other_game_id long, shared_fans long, overlap double")
     )
-    ways = F.inline(F.array(*[F.struct(F.col(x).alias("game_id"), F.col(y).alias("other_game_id")) for x, y in ("ab", "ba")]))
     by_overlap = Window.partitionBy("game_id").orderBy(F.desc("overlap"), "other_game_id")
-    ranked = pairs.select("shared_fans", "overlap", ways).withColumn("rank", F.row_number().over(by_overlap)).filter(F.col("rank") <= k)
+    ranked = closest.withColumn("rank", F.row_number().over(by_overlap)).filter(F.col("rank") <= k)
     return ranked.select("game_id", "rank", "other_game_id", "shared_fans", "overlap")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import numpy as np
 
@@ -26,6 +29,21 @@ def test_overlap_with_players_dealt_out(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_overlap_shuffles_fans_but_no_pairs_of_games(spark):
+    reviews = spark.createDataFrame([(1, 1, True)], "user_id long, game_id long, is_recommended boolean")
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        players.overlap(reviews).explain()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", shown.getvalue())
+    assert {re.sub(r"#\d+L?", "", k) for k in keys} == {"user_id, game_id", "user_id", "game_id", "block, part"}
+
+
+def test_overlap_of_games_without_common_fans(spark):
+    schema = "user_id long, game_id long, is_recommended boolean"
+    assert players.overlap(spark.createDataFrame([], schema)).collect() == []
+    assert players.overlap(spark.createDataFrame([(1, 1, True), (1, 1, True), (2, 2, True), (2, 1, False)], schema)).collect() == []
+
+
 def test_intervals_are_exact_to_the_microsecond(spark):
     at, tick, span = dt.datetime(2024, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc), dt.timedelta(microseconds=1), dt.timedelta(days=30)
     posted = [at - span - tick, at - span, at - tick, at, at + tick, at + span - tick, at + span]
