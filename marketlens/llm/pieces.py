@@ -50,14 +50,15 @@ def build_model(pieces: Sequence[bytes], scores: Sequence[float], byte_ids: Sequ
         if b" " in piece.lstrip(b" "):
             raise ValueError("a piece reaches across the beginning of a word")
     size = 300 * (len(entries) + 2) + sum(len(p) for p, _ in entries)
-    base, check, piece_at = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
+    # All begin with zeros, which take no memory until written: few of the places are used. The last two are one too high so far.
+    base, check, piece_at = np.zeros(size, np.int32), np.zeros(size, np.int32), np.zeros(size, np.int32)
     taken = bytearray(size)
     taken[0], lowest_free, crowded = 1, 257, 257  # from here on, any byte can lead to a gap
     waiting = [(0, 0, len(entries), 0)]  # node, its entries from and to, depth
     while waiting:
         node, low, high, depth = waiting.pop()
         if low < high and len(entries[low][0]) == depth:
-            piece_at[node] = entries[low][1]
+            piece_at[node] = entries[low][1] + 1
             low += 1
         children: list[tuple[int, int, int]] = []
         for k in range(low, high):
@@ -78,14 +79,14 @@ def build_model(pieces: Sequence[bytes], scores: Sequence[float], byte_ids: Sequ
         base[node] = at
         for byte, start, stop in children:
             taken[at + byte + 1] = 1
-            check[at + byte + 1] = node
+            check[at + byte + 1] = node + 1
             waiting.append((at + byte + 1, start, stop, depth + 1))
     used = len(taken.rstrip(b"\0")) + 257
     spelled = [bytes([byte_ids.index(i)]) if i in single else p for i, p in enumerate(pieces)]
     return PieceModel(
-        base[:used],
-        check[:used],
-        piece_at[:used],
+        base[:used].copy(),
+        check[:used] - 1,
+        piece_at[:used] - 1,
         np.asarray(scores, float),
         np.asarray(byte_ids, np.int32),
         np.frombuffer(b"".join(spelled), np.uint8),

@@ -8,11 +8,13 @@ sparse dot product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def follow_the_leader(
-    examples: list[tuple[np.ndarray, np.ndarray, float, float]],
+    examples: Callable[[], Iterator[tuple[np.ndarray, np.ndarray, float, float]]],
     buckets: int,
     epochs: int = 3,
     alpha: float = 0.5,
@@ -51,18 +53,19 @@ def follow_the_leader(
     l1: float = 0.02,
     l2: float = 0.5,
 ) -> QualityModel:
-    """FTRL-proximal over (buckets, values, label, weight); the intercept is one more, unpenalised weight."""
+    """FTRL-proximal over (buckets, values, label, weight); the intercept is one more, unpenalised weight.
+
+    ``examples`` gives them anew for each epoch, so that they needn't all be in memory.
+    """
     z, n = np.zeros(buckets + 1), np.zeros(buckets + 1)
-    first_order = np.full(buckets + 1, l1)
-    second_order = np.full(buckets + 1, l2)
-    first_order[-1] = second_order[-1] = 0
 
-    def weight(at: np.ndarray | slice) -> np.ndarray:
-        shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - first_order[at], 0)
-        return -shrunk / ((beta + np.sqrt(n[at])) / alpha + second_order[at])
+    def weight(at: np.ndarray) -> np.ndarray:
+        penalised = at < buckets
+        shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1 * penalised, 0)
+        return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2 * penalised)
 
     for _ in range(epochs):
-        for features, values, label, importance in examples:
+        for features, values, label, importance in examples():
             at, x = np.append(features, buckets), np.append(values, 1.0)
             w = weight(at)
             error = 1 / (1 + np.exp(-np.clip(w @ x, -35, 35))) - label
@@ -70,8 +73,11 @@ def follow_the_leader(
             squared = gradient * gradient
             z[at] += gradient - (np.sqrt(n[at] + squared) - np.sqrt(n[at])) / alpha * w
             n[at] += squared
-    final = weight(slice(None))
-    return QualityModel(final[:-1].astype(np.float32), float(final[-1]))
+    weights = np.empty(buckets, np.float32)
+    for start in range(0, buckets, 1 << 16):
+        part = weights[start : start + (1 << 16)]
+        part[:] = weight(np.arange(start, start + len(part)))
+    return QualityModel(weights, float(weight(np.array([buckets]))[0]))
 
 
 def train(
@@ -108,15 +114,18 @@ def train(
             )
 
     schema = "label int, features binary, counts binary"
-    rows = texts.select("label", "text").mapInArrow(features, schema).toPandas()
-    rows = rows.sort_values(["features", "label"]).sample(frac=1, random_state=0)
-    seen = rows["label"].value_counts().to_dict()
-    total, used = sum(shares.get(k, 0) for k in seen), max(len(rows), 1)
-    examples = []
-    for label_value, packed, counted in rows.itertuples(index=False):
-        at, counts = np.frombuffer(packed, np.int32), np.frombuffer(counted, np.int32)
-        importance = shares[label_value] / total * used / seen[label_value]
-        examples.append((at, counts / np.sqrt(max(counts.sum(), 1)), float(label_value > 0), importance))
+    rows = texts.select("label", "text").mapInArrow(features, schema).toArrow()
+    order = pc.sort_indices(rows, [("features", "ascending"), ("label", "ascending")]).to_pandas().sample(frac=1, random_state=0)
+    found = rows.column("label").to_pylist()
+    seen = Counter(found)
+    total, used = sum(shares.get(k, 0) for k in seen), max(len(found), 1)
+
+    def examples() -> Iterator[tuple[np.ndarray, np.ndarray, float, float]]:
+        for i in order.tolist():  # unpacked one by one: the driver holds the sample only once
+            at, counts = (np.frombuffer(rows.column(c)[i].as_buffer(), np.int32) for c in ("features", "counts"))
+            importance = shares[found[i]] / total * used / seen[found[i]]
+            yield at, counts / np.sqrt(max(counts.sum(), 1)), float(found[i] > 0), importance
+
     return follow_the_leader(examples, buckets)
 
 

@@ -89,9 +89,11 @@ def train(
 
     def fitted(numbers: np.ndarray, k: int) -> QualityModel:
         slots = np.arange(buckets, buckets + k)
-        examples = [
-            (np.append(found[i], slots), np.append(np.ones(len(found[i])), outside[i, :k]), truth[i, k], 1.0) for i in numbers.tolist()
-        ]
+
+        def examples() -> Iterator[tuple[np.ndarray, np.ndarray, float, float]]:
+            for i in numbers.tolist():
+                yield np.append(found[i], slots), np.append(np.ones(len(found[i])), outside[i, :k]), truth[i, k], 1.0
+
         return follow_the_leader(examples, width, epochs=2, alpha=0.3, l1=0.6, l2=1.0)
 
     everything = np.arange(len(rows))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,20 @@ def test_quality_classifier_learns_and_keeps_columns(spark):
     assert {r.score for r in quality_classifier.score(docs, blank).collect()} == {0.5}
 
 
+def test_models_take_little_memory_on_the_driver(spark):
+    docs = corpus(spark, [(EN, None), (DE, None)])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    tracemalloc.start()
+    try:
+        quality_classifier.train(docs, labels, buckets=1 << 20)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 4 * 8 * (1 << 20)  # two arrays of doubles while training, then the weights
+    model = pieces.build_model([b"", b"a", b" a"], [0.0, -1.0, -2.0], [0] * 256)
+    assert all(array.base is None for array in (model.base, model.check, model.piece_at))
+
+
 def test_pipeline_keeps_what_the_query_calls_good(spark, sf001):
     docs, labels = jobs.table(spark, sf001, "documents"), jobs.table(spark, sf001, "labels")
     scores = quality_classifier.score(docs, quality_classifier.train(docs, labels)).collect()
