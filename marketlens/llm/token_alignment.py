@@ -1,10 +1,13 @@
 """Align the tokens of two tokenisers, and find which token of one stands for which of the other.
 
 Both tokenisers cut the same bytes. Where both have a token's end, the text is cut
-into groups, and all tokens of a group are linked with each other. How many
-documents link a pair of ids is counted over the corpus: the different pairs get
-numbers by minimal perfect hashing, and the counts are summed as dense vectors.
-The documents are then aligned again, and each link's count is looked up.
+into groups, and all tokens of a group are linked with each other. Neither
+tokeniser merges across the beginning of a stretch, roughly a word with the space
+before it, so every different stretch is aligned once and its figures are used
+wherever it comes again. How many documents link a pair of ids is counted over the
+corpus: the different pairs get numbers by minimal perfect hashing, and the counts
+are summed as dense vectors. The documents are then read again, and each link's
+count is looked up.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -25,55 +30,47 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm.perfect_hash import PerfectHash, bucket_of, build_bucket
-from marketlens.llm.pretokens import Pretokens, Splitter
+from marketlens.llm.pretokens import Pretokens, Splitter, text_bytes
 from marketlens.llm.row_ids import with_row_ids
-from marketlens.llm.textarrays import runs, slices, sums_by_text
+from marketlens.llm.textarrays import prefix_hashes, runs, slices, span_hashes, sums_by_text
 from marketlens.session import scratch_path
 
 SLICE = 2 << 20
-KNOWN_WORDS = 1 << 20  # words whose tokens a process keeps
+KNOWN_STRETCHES = 1 << 20  # stretches whose alignment a process keeps
+KNOWN_TOKENS = 1 << 23  # tokens of each tokeniser that it keeps for them
 PAIRS_AT_ONCE = 1 << 24  # pairs of ids whose counts every task gets a copy of
 BUCKET_PAIRS = 1 << 17
 CHUNK = 1 << 16  # counts that are summed together
 CROWDED = 256  # links of a group from which equal tokens in it are counted together
 GATHERED = 1 << 21  # pairs that a task gathers before it hands them on
 
+_MAYBE_WHITE = np.zeros(256, bool)  # bytes that white space can begin with
+_MAYBE_WHITE[[c.encode()[0] for c in map(chr, range(0x3001)) if c.isspace()]] = True
+_VISIBLE = ~_MAYBE_WHITE & (np.arange(256) < 0x80)
+
 
 class Encoder:
-    """Tokens of words, remembered for words that come again."""
+    """Tokens of words; each different word is encoded once."""
 
-    def __init__(self, encode: Callable[[str], list[int]], spelled: Sequence[bytes]) -> None:
+    def __init__(self, encode: Callable[[pa.Array], list[list[int]]], spelled: Sequence[bytes]) -> None:
         self.encode, self.spelled, self.lengths = encode, spelled, np.array([len(s) for s in spelled])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.first, self.exact, self.ids = np.zeros(1, np.int64), np.zeros(0, bool), np.zeros(0, np.int32)
 
     def tokens(self, words: Pretokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all words' tokens, the byte each ends before, the first token of each word, and which words they spell exactly."""
-        hashes, at, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.hashes) > KNOWN_WORDS:
-            self._forget()
-        near = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
-        new = self.hashes[near] != hashes if len(self.hashes) else np.ones(len(hashes), bool)
-        if new.any():
-            texts = words.spelled(at[new]).to_pylist()
-            found = [self.encode(t) for t in texts]
-            exact = [b"".join(map(self.spelled.__getitem__, ids)) == t.encode() for ids, t in zip(found, texts)]
-            self.ids = np.append(self.ids, np.array([i for ids in found for i in ids], np.int32))
-            self.first = np.append(self.first, self.first[-1] + np.cumsum([len(ids) for ids in found]))
-            self.exact = np.append(self.exact, np.array(exact, bool))
-            every = np.append(self.hashes, hashes[new])
-            order = np.argsort(every, kind="stable")
-            self.place = np.append(self.place, np.arange(len(self.place), len(every)))[order]
-            self.hashes = every[order]
-        place = self.place[np.searchsorted(self.hashes, hashes)][which]
-        tokens, first = runs(self.first, place)
-        ids = self.ids[tokens]
+        at, which = words.distinct()
+        texts = words.spelled(at)
+        found = self.encode(texts)
+        begins = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+        each = np.fromiter(chain.from_iterable(found), np.int32, begins[-1])
+        data, bounds = text_bytes(texts)
+        exact = sums_by_text(self.lengths[each], begins) == np.diff(bounds)
+        if not exact.all() or b"".join(map(self.spelled.__getitem__, chain.from_iterable(found))) != data.tobytes():
+            exact = np.array([b"".join(map(self.spelled.__getitem__, ids)) == t.encode() for ids, t in zip(found, texts.to_pylist())], bool)
+        tokens, first = runs(begins, which)
+        ids = each[tokens]
         covered = np.append(0, np.cumsum(self.lengths[ids]))
         shift = words.starts - covered[first[:-1]]
-        return ids, covered[1:] + np.repeat(shift, np.diff(first)), first, self.exact[place]
+        return ids, covered[1:] + np.repeat(shift, np.diff(first)), first, exact[which]
 
 
 def _byte_letters() -> dict[int, str]:
@@ -91,8 +88,14 @@ def byte_level_encoder(definition: str) -> Encoder:
     spelled = [b""] * (max(entries.values()) + 1)
     for entry, i in entries.items():
         spelled[i] = bytes(byte_of.get(c, 0) for c in entry)
-    model = tokenizer.model
-    return Encoder(lambda word: [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))], spelled)
+    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
+
+    def encode(words: pa.Array) -> list[list[int]]:
+        data, bounds = text_bytes(words)
+        written = data.tobytes().decode("latin-1").translate(letters)  # a letter for each byte
+        return [list(map(id_of, tokenize(written[a:b]))) for a, b in pairwise(bounds.tolist())]
+
+    return Encoder(encode, spelled)
 
 
 def piece_encoder(model: bytes) -> Encoder:
@@ -102,7 +105,7 @@ def piece_encoder(model: bytes) -> Encoder:
     spelled = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace(space, " ").encode() for i in ids]
     lone = [pieces.piece_to_id(space)]
     # The model puts a space before what it encodes; it never merges across the beginning of a run of spaces.
-    return Encoder(lambda word: pieces.encode(word[1:]) if word != " " else lone, spelled)
+    return Encoder(lambda words: [ids or lone for ids in pieces.encode([w[1:] for w in words.to_pylist()], num_threads=1)], spelled)
 
 
 def spaced_words(found: Pretokens, bounds: np.ndarray) -> Pretokens:
@@ -114,6 +117,22 @@ def spaced_words(found: Pretokens, bounds: np.ndarray) -> Pretokens:
     return Pretokens(found.data, starts, np.append(starts[1:], len(found.data)), np.searchsorted(starts, bounds))
 
 
+def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, each with a space before it, where no tokeniser merges; and the first stretch of each text, then their number.
+
+    A stretch begins with a run of spaces. Between white space of other kinds, a
+    space may belong to what is before it, so there the text stays whole.
+    """
+    data, bounds = text_bytes(texts)
+    begin = data == 0x20
+    leads = np.append(~_MAYBE_WHITE[data[1:]], False)  # whether what follows each byte is surely no white space
+    begin[1:] &= (data[:-1] != 0x20) & (_VISIBLE[data[:-1]] | leads[1:])
+    begin[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(begin)
+    offsets = pa.py_buffer(np.append(starts, len(data)))
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, offsets, pa.py_buffer(data)]), np.searchsorted(starts, bounds)
+
+
 @dataclass
 class Alignment:
     """Tokens of several texts from two tokenisers, and the groups that they share."""
@@ -122,6 +141,18 @@ class Alignment:
     first: tuple[np.ndarray, np.ndarray]  # by tokeniser: first token of each group; then the number of tokens
     groups: np.ndarray  # first group of each text; then their number
 
+    def followed_by(self, other: Alignment) -> Alignment:
+        """These texts and then the others."""
+        ids = tuple(np.append(i, j) for i, j in zip(self.ids, other.ids))
+        first = tuple(np.append(f, f[-1] + g[1:]) for f, g in zip(self.first, other.first))
+        return Alignment(ids, first, np.append(self.groups, self.groups[-1] + other.groups[1:]))
+
+    def picked(self, texts: np.ndarray) -> Alignment:
+        """The texts with the given numbers."""
+        chosen, groups = runs(self.groups, texts)
+        tokens, first = zip(*(runs(f, chosen) for f in self.first))
+        return Alignment(tuple(i[t] for i, t in zip(self.ids, tokens)), first, groups)
+
     def links(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Links, with those of equal ids in a crowded group put together: pair (``a * width + b``), text and how many."""
         sizes = [np.diff(f) for f in self.first]
@@ -139,8 +170,8 @@ class Alignment:
             times.append((m[:, None] * n).ravel())
         return np.concatenate(pairs), np.concatenate(texts), np.concatenate(times)
 
-    def digests(self) -> list[str]:
-        """For each text SHA-256 of its groups, written ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    def written(self) -> pa.Array:
+        """The groups of each text, written ``a1,a2|b1;a3|b2,b3;``; empty without tokens."""
         counts = [np.diff(f) for f in self.first]
         places = [np.arange(len(i)) + np.repeat(shift, n) for i, n, shift in zip(self.ids, counts, (self.first[1][:-1], self.first[0][1:]))]
         every = np.empty(len(self.ids[0]) + len(self.ids[1]), np.int64)
@@ -148,11 +179,46 @@ class Alignment:
         for ids, place, first, mark in zip(self.ids, places, self.first, (1, 2)):
             every[place] = ids
             marks[place[first[1:] - 1]] = mark
-        written = pc.binary_join_element_wise(pa.array(every).cast(pa.large_string()), pa.array([",", "|", ";"], pa.large_string()).take(pa.array(marks)), pa.scalar("", pa.large_string()))
-        _, offsets, content = written.buffers()
-        ends = np.frombuffer(offsets, np.int64)[(self.first[0] + self.first[1])[self.groups]].tolist()
-        whole = memoryview(content) if content is not None else memoryview(b"")
-        return [hashlib.sha256(whole[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
+        joined = pc.binary_join_element_wise(pa.array(every).cast(pa.large_string()), pa.array([",", "|", ";"], pa.large_string()).take(pa.array(marks)), pa.scalar("", pa.large_string()))
+        _, offsets, content = joined.buffers()
+        ends = np.frombuffer(offsets, np.int64)[(self.first[0] + self.first[1])[self.groups]]
+        return pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), content])
+
+
+@dataclass
+class AlignedTexts:
+    """Texts as stretches, of which each different one is aligned once."""
+
+    different: Alignment  # its texts are the different stretches
+    which: np.ndarray  # for each stretch of the texts, which of the different ones it is
+    first: np.ndarray  # first stretch of each text; then their number
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Sum for each text of what its stretches have in ``values``."""
+        return sums_by_text(values[self.which], self.first)
+
+    def documents(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Different pairs of linked ids, and how many of the texts link each."""
+        pairs, stretch, _ = self.different.links(width)
+        pairs, number = np.unique(pairs, return_inverse=True)
+        order = np.argsort(stretch, kind="stable")
+        count, texts = len(self.different.groups) - 1, len(self.first) - 1
+        held = _different(np.repeat(np.arange(texts), np.diff(self.first)) * count + self.which)
+        links, begins = runs(np.searchsorted(stretch[order], np.arange(count + 1)), held % max(count, 1))
+        met = _different(number[order][links] * texts + np.repeat(held // max(count, 1), np.diff(begins)))
+        return pairs, np.bincount(met // max(texts, 1), minlength=len(pairs))
+
+    def digests(self) -> list[str]:
+        """For each text SHA-256 of its groups, written ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+        whole = self.different.written().take(pa.array(self.which))
+        content, offsets = text_bytes(whole)
+        ends, content = offsets[self.first].tolist(), memoryview(content)
+        return [hashlib.sha256(content[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _different(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 class Aligner:
@@ -162,19 +228,53 @@ class Aligner:
         self.splitter = Splitter(definition)
         self.encoders = byte_level_encoder(definition), piece_encoder(model)
         self.width = len(self.encoders[1].spelled)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.known = Alignment((none[0], none[0]), (none[1], none[1]), none[1])
 
-    def align(self, texts: pa.Array) -> Alignment:
+    def align(self, texts: pa.Array) -> AlignedTexts:
         known = pc.fill_null(texts.cast(pa.large_string()), "")
         led = pc.if_else(pc.equal(known, ""), "", pc.binary_join_element_wise(pa.scalar("", pa.large_string()), known, pa.scalar(" ", pa.large_string())))
+        found, first = stretches(led)
+        found = found.dictionary_encode()
+        different, which = self._aligned(found.dictionary), found.indices.to_numpy().astype(np.int64)
+        # Texts that a tokeniser doesn't give back exactly have no tokens.
+        lost = sums_by_text((np.diff(different.groups) == 0)[which], first) > 0
+        if lost.any():
+            sizes = np.where(lost, 0, np.diff(first))
+            which, first = which[np.repeat(~lost, np.diff(first))], np.append(0, np.cumsum(sizes))
+        return AlignedTexts(different, which, first)
+
+    def _aligned(self, different: pa.Array) -> Alignment:
+        """Alignment of different stretches, remembered for those that come again."""
+        if len(self.hashes) > KNOWN_STRETCHES or max(map(len, self.known.ids)) > KNOWN_TOKENS:
+            self._forget()
+        data, bounds = text_bytes(different)
+        hashes = span_hashes(prefix_hashes(data), bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        near = np.minimum(np.searchsorted(self.hashes, ranked), max(len(self.hashes) - 1, 0))
+        new = self.hashes[near] != ranked if len(self.hashes) else np.ones(len(ranked), bool)
+        if new.any():
+            self.known = self.known.followed_by(self._align_new(different.take(pa.array(order[new]))))
+            every = np.append(self.hashes, ranked[new])
+            merged = np.argsort(every, kind="stable")
+            self.place = np.append(self.place, np.arange(len(self.place), len(every)))[merged]
+            self.hashes = every[merged]
+        place = np.empty(len(order), np.int64)
+        place[order] = self.place[np.searchsorted(self.hashes, ranked)]
+        return self.known.picked(place)
+
+    def _align_new(self, led: pa.Array) -> Alignment:
+        """Alignment of texts that begin with a space; one that a tokeniser doesn't give back exactly has no tokens."""
         words = self.splitter.split(led)
-        sizes = pc.binary_length(led).to_numpy(zero_copy_only=False)
-        bounds = np.append(0, np.cumsum(sizes))
-        full = np.append(bounds[:-1][sizes > 0], bounds[-1])
-        spaced = spaced_words(words, full)
-        spaced.first = np.searchsorted(spaced.starts, bounds)
+        bounds = text_bytes(led)[1]
+        spaced = spaced_words(words, bounds)
         found = [encoder.tokens(w) for encoder, w in zip(self.encoders, (words, spaced))]
-        # Texts that a tokeniser doesn't give back exactly have no tokens.
-        lost = np.zeros(len(texts), bool)
+        lost = np.zeros(len(led), bool)
         for (_, _, _, exact), w in zip(found, (words, spaced)):
             lost |= sums_by_text(~exact, w.first) > 0
         ids, ends = [], []
@@ -192,7 +292,7 @@ class Aligner:
 
 @lru_cache(maxsize=2)
 def aligner_of(definition: str, model: bytes) -> Aligner:
-    """The aligner, kept with its known words for the next task of this process."""
+    """The aligner, kept with its known stretches for the next task of this process."""
     return Aligner(definition, model)
 
 
@@ -211,11 +311,8 @@ def linked_pairs(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
 
         waiting, gathered = [], 0
         for batch in slices(batches, "text", SLICE):
-            pairs, texts, _ = aligner.align(batch.column("text")).links(aligner.width)
-            each = np.unique(pairs * len(batch) + texts) // len(batch)
-            begins = np.flatnonzero(np.diff(each, prepend=-1))
-            waiting.append((each[begins], np.diff(np.append(begins, len(each)))))
-            gathered += len(begins)
+            waiting.append(aligner.align(batch.column("text")).documents(aligner.width))
+            gathered += len(waiting[-1][0])
             if gathered > GATHERED:
                 yield summed()
                 waiting, gathered = [], 0
@@ -327,17 +424,18 @@ def align_tokens(
             (numbers, counts), most = tables[part].value, highest.value
             for batch in slices(batches, "text", SLICE):
                 found = aligner.align(batch.column("text"))
-                pairs, texts, times = found.links(aligner.width)
+                own = found.different
+                pairs, stretch, times = own.links(aligner.width)
                 different, which = np.unique(pairs, return_inverse=True)
                 at = numbers.find(different)
                 count = np.where(at >= 0, np.append(counts, 0)[at], 0)
                 top = (at >= 0) & (count == np.append(most, 0)[np.minimum(different // aligner.width, len(most))])
 
                 def total(values: np.ndarray) -> np.ndarray:
-                    return np.rint(np.bincount(texts, values, len(batch))).astype(np.int64)
+                    return found.totals(np.rint(np.bincount(stretch, values, len(own.groups) - 1)).astype(np.int64))
 
-                tokens = [np.diff(f[found.groups]) for f in found.first] if part == 0 else [np.zeros(len(batch), np.int64)] * 2
-                columns = [*tokens, np.diff(found.groups) * (part == 0), total(times) * (part == 0), total(times * top[which]), total(times * count[which])]
+                sizes = [*(np.diff(f[own.groups]) for f in own.first), np.diff(own.groups)]
+                columns = [*(found.totals(n) * (part == 0) for n in sizes), total(times) * (part == 0), total(times * top[which]), total(times * count[which])]
                 digests = pa.array(found.digests() if part == 0 else [None] * len(batch), pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("row"), *map(pa.array, columns), digests], names=["key", "row", *FIGURES, "groups_sha256"])
 

@@ -7,6 +7,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -81,6 +82,34 @@ def test_figures_equal_plain_alignment(spark, pairs_at_once):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+@pytest.fixture
+def aligner():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        return token_alignment.Aligner(a.read(), b.read())
+
+
+@needs_vocabulary
+def test_words_that_come_again_are_aligned_once(aligner):
+    text = "one of these, and one of those"
+    once, often = (aligner.align(pa.array([text] * n)) for n in (1, 50))
+    assert [len(i) for i in often.different.ids] == [len(i) for i in once.different.ids]
+    assert often.digests() == [plain([text])[0][-1]] * 50
+
+
+@needs_vocabulary
+@pytest.mark.parametrize("known", [1 << 20, 30])
+def test_white_space_of_all_kinds_between_words(aligner, monkeypatch, known):
+    monkeypatch.setattr(token_alignment, "KNOWN_STRETCHES", known)
+    rng = np.random.default_rng(3)
+    parts = [*" \n\t\r\x1c\x85\xa0\u1680\u180e\u2003\u200b\u2028\u3000", " ", " ", "  ", "a", "é", "'s", "漢", "9", "!", "word", "▁"]
+    texts = ["".join(rng.choice(parts[:-1] if k % 9 else parts, rng.integers(1, 12))) for k in range(3000)]
+    expected = plain(texts)
+    for k in range(0, len(texts), 500):
+        found = aligner.align(pa.array(texts[k : k + 500]))
+        assert found.digests() == [row[-1] for row in expected[k : k + 500]]
+
+
 @needs_vocabulary
 def test_no_documents_and_no_tokens(spark):
     assert token_alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string")).collect() == []
